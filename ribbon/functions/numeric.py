@@ -19,12 +19,13 @@ def _col(c: Column | str) -> Column:
 def round_ratio(numerator: Column | str, denominator: Column | str, places: int, scale: int = 1) -> Column:
     """``numerator / (denominator * scale)`` rounded half away from zero.
 
-    Both inputs are integer columns.  NULL when either is NULL or the
+    Both inputs are integer columns; the arithmetic is done in 38-digit
+    decimals, so large sums of cents or microseconds cannot overflow.  NULL when either is NULL or the
     denominator is 0.  ``scale`` divides further, for instance by 100 to turn
     cents into dollars.
     """
-    num = _col(numerator).cast("long")
-    den = _col(denominator).cast("long") * F.lit(scale)
+    num = _col(numerator).cast("decimal(38,0)")
+    den = _col(denominator).cast("decimal(38,0)") * F.lit(scale).cast("decimal(38,0)")
     unit = 10 ** places
     sign = F.when((num < 0) != (den < 0), F.lit(-1)).otherwise(F.lit(1))
     magnitude = F.abs(num) * F.lit(2 * unit) + F.abs(den)

@@ -47,9 +47,14 @@ class GiftModels:
     def stg_products(self) -> DataFrame:
         return staging.stage_products(self.raw.products)
 
+    @cached_property
+    def raw_current_gifts(self) -> DataFrame:
+        """Newest extract row per gift, raw columns unchanged."""
+        return staging.current_gift_rows(self.raw.gifts)
+
     @cached_property
     def stg_gifts(self) -> DataFrame:
-        return staging.stage_gifts(self.raw.gifts, self.config)
+        return staging.type_gifts(self.raw_current_gifts, self.config)
 
     # intermediate
     @cached_property

@@ -23,7 +23,7 @@ from ribbon.functions.numeric import round_ratio, usd
 from ribbon.operators.quantiles import rank_quantile
 from ribbon.plans import marts
 from ribbon.plans.build import GiftModels
-from ribbon.plans.segments import batch_counts, is_mature, matured_clean, segment_lookup
+from ribbon.plans.segments import batch_counts, is_mature, matured_clean, segments_from_batch_counts
 
 SEGMENT_NAMES = ("mass_outreach", "targeted")
 
@@ -587,3 +587,50 @@ def metrics_daily_rolling(
             "gmv_28d_avg_usd"
         ),
     )
+
+
+def segment_drift_monthly(m: GiftModels, year: int = 2025) -> DataFrame:
+    """The segmentation re-run at every month end of ``year``.
+
+    At month end E the rules see the gifts sent on or before E, with maturity
+    measured from E.  Gifts are counted once per (company, batch, send date)
+    and each such row is then repeated for the month ends it is visible at
+    (at most twelve), so the twelve re-runs cost one pass over the gifts.
+    ``changed`` compares with the company's previous month end (NULL when it
+    had no gifts yet).
+    """
+    c = m.config
+    e = m.int_gifts_enriched.where(F.col("sent_at").isNotNull())
+    clean = ~F.col("has_lifecycle_anomaly")
+    daily = e.groupBy("company_id", "batch_id", F.to_date("sent_at").alias("sent_date")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(clean).alias("n_clean"),
+        F.count_if(clean & F.col("was_accepted")).alias("n_accepted"),
+    )
+    first_end = F.last_day(F.greatest(F.col("sent_date"), F.lit(dt.date(year, 1, 1))))
+    month_ends = F.transform(
+        F.sequence(F.trunc(first_end, "month"), F.lit(dt.date(year, 12, 1)), F.expr("INTERVAL 1 MONTH")),
+        lambda d: F.last_day(d),
+    )
+    visible = daily.where(F.col("sent_date") <= F.lit(dt.date(year, 12, 31))).select(
+        "*", F.explode(month_ends).alias("month_end")
+    )
+    matured_then = F.col("sent_date") <= F.date_sub("month_end", c.maturity_days)
+    counts = visible.groupBy("month_end", "company_id", "batch_id").agg(
+        F.sum("n").alias("gifts"),
+        F.sum(F.when(matured_then, F.col("n_clean")).otherwise(F.lit(0))).alias("matured"),
+        F.sum(F.when(matured_then, F.col("n_accepted")).otherwise(F.lit(0))).alias("matured_accepted"),
+    )
+    seg = segments_from_batch_counts(counts, c, keys=("month_end",))
+    previous = Window.partitionBy("company_id").orderBy("month_end")
+    prior = F.lag("sender_segment").over(previous)
+    prior_end = F.lag("month_end").over(previous)
+    expected_prior_end = F.last_day(F.add_months(F.col("month_end"), -1))
+    return seg.select(
+        "month_end",
+        "company_id",
+        "total_gifts_sent",
+        "median_gifts_per_batch",
+        "sender_segment",
+        F.when(prior_end == expected_prior_end, F.col("sender_segment") != prior).alias("changed"),
+    )

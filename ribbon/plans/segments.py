@@ -67,17 +67,25 @@ def classify(total: Column, median: Column, accepted: Column, matured: Column, c
     )
 
 
-def segments_from_batch_counts(counts: DataFrame, config: RunConfig) -> DataFrame:
-    totals = counts.groupBy("company_id").agg(
+def segments_from_batch_counts(counts: DataFrame, config: RunConfig, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Segments from per-(company, batch) counts; ``keys`` adds outer grouping
+    columns (for instance a month end) that are never NULL."""
+    keys = list(keys)
+    totals = counts.groupBy(*keys, "company_id").agg(
         F.sum("gifts").alias("total_gifts_sent"),
         F.sum("matured").alias("_matured"),
         F.sum("matured_accepted").alias("_accepted"),
     )
     medians = rank_quantile(
-        counts.where(F.col("company_id").isNotNull()), ["company_id"], "gifts", MEDIAN, "median_gifts_per_batch"
+        counts.where(F.col("company_id").isNotNull()),
+        [*keys, "company_id"],
+        "gifts",
+        MEDIAN,
+        "median_gifts_per_batch",
     )
-    joined = totals.join(medians, "company_id", "left")
+    joined = totals.join(medians, [*keys, "company_id"], "left")
     return joined.select(
+        *keys,
         "company_id",
         F.col("total_gifts_sent").cast("long").alias("total_gifts_sent"),
         F.col("median_gifts_per_batch").cast("long").alias("median_gifts_per_batch"),

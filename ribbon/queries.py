@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ribbon.config import PINNED_AS_OF, RunConfig
 from ribbon.plans import estimates, quality, reports
 from ribbon.plans.build import GiftModels
+from ribbon.plans.refresh import refresh_all_models as _refresh
+from ribbon.session import scratch_path
 
 REPORTING_AS_OF = PINNED_AS_OF
 
@@ -109,6 +111,7 @@ users_never_sent = _report(reports.users_never_sent)
 q4_readiness_pacing = _report(reports.q4_readiness_pacing)
 company_health = _report(reports.company_health)
 metrics_daily_rolling = _report(reports.metrics_daily_rolling)
+segment_drift_monthly = _report(reports.segment_drift_monthly)
 
 anomaly_breakdown = _report(quality.anomaly_breakdown)
 censoring_breakdown = _report(quality.censoring_breakdown)
@@ -131,3 +134,13 @@ scheduled_send_profile = _report(estimates.scheduled_send_profile)
 def quarantine_bad_gifts(spark: SparkSession, root: str) -> DataFrame:
     """Raw gift rows failing validation, with the first failed check."""
     return quality.quarantine_bad_gifts(models(spark, root).raw.gifts)
+
+
+def refresh_all_models(spark: SparkSession, root: str, out_root: str | None = None, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Rebuild all ten tables from the raw tables; report rows written per table.
+
+    Tables go to ``out_root`` (default: a folder under the shared checkpoint
+    folder named by ``spark.checkpoint.dir``).
+    """
+    m = models(spark, root, as_of)
+    return _refresh(spark, m.raw, out_root or scratch_path(spark, "ribbon-models"), m.config)

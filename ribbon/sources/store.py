@@ -58,7 +58,8 @@ class TableStore:
 
     def completed_in_run(self, table: str, run_id: str) -> str | None:
         """The complete version written by ``run_id``, if any."""
-        done = [v for v in self.versions(table) if v.split("_", 2)[1:2] == [run_id]]
+        run_id = _clean(run_id)
+        done = [v for v in self.versions(table) if v.split("_")[1:2] == [run_id]]
         return f"{self.table_path(table)}/{done[-1]}" if done else None
 
     def write(self, df: DataFrame, table: str, run_id: str) -> str:
@@ -71,7 +72,7 @@ class TableStore:
         if finished:
             return finished
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-        path = f"{self.table_path(table)}/{stamp}_{run_id}_{uuid.uuid4().hex[:8]}"
+        path = f"{self.table_path(table)}/{stamp}_{_clean(run_id)}_{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -82,5 +83,10 @@ class TableStore:
         return self.spark.read.parquet(path)
 
 
+def _clean(run_id: str) -> str:
+    """Run ids are part of folder names, split on '_'."""
+    return "".join(ch if ch.isalnum() or ch in "-." else "-" for ch in str(run_id))
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ribbon.config import PINNED_AS_OF, RunConfig
-from ribbon.plans import estimates, quality, reports
+from ribbon.plans import estimates, models as learned, quality, reports
 from ribbon.plans.build import GiftModels
 from ribbon.plans.refresh import refresh_all_models as _refresh
 from ribbon.session import scratch_path
@@ -144,3 +144,16 @@ def refresh_all_models(spark: SparkSession, root: str, out_root: str | None = No
     """
     m = models(spark, root, as_of)
     return _refresh(spark, m.raw, out_root or scratch_path(spark, "ribbon-models"), m.config)
+
+
+def acceptance_propensity_model(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Scores in [0, 1] of acceptance for matured gifts sent from 2025-10-01,
+    from a model trained on earlier gifts; the model is saved with its cutoff."""
+    from ribbon.sources.store import new_run_id
+
+    target = model_dir or scratch_path(spark, f"propensity-model-{new_run_id()}")
+    return learned.acceptance_propensity(models(spark, root), target)
+
+
+company_behavior_clusters = _report(learned.company_behavior_clusters)
+gmv_forecast_daily = _report(learned.gmv_forecast_daily)

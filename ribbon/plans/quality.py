@@ -211,3 +211,97 @@ def quarantine_bad_gifts(raw_gifts: DataFrame) -> DataFrame:
 def passing_gift_rows(raw_gifts: DataFrame) -> DataFrame:
     """Raw gift rows that fail no check, for staging."""
     return raw_gifts.where(first_failed_check().isNull())
+
+
+# Reference SQL (DuckDB), written independently of the DataFrame code above;
+# the tests compare the two.
+def _sql(body: str) -> str:
+    from ribbon.plans.enrich import ENRICHED_CTE
+    from ribbon.plans.staging import STAGING_CTES
+
+    return f"WITH {STAGING_CTES}, {ENRICHED_CTE}, {body}"
+
+
+ANOMALY_BREAKDOWN_SQL = _sql(
+    """k AS (SELECT 'accepted_before_opened' AS anomaly_kind UNION ALL SELECT 'accepted_without_open')
+SELECT k.anomaly_kind, (SELECT count(*) FROM stg_gifts g WHERE CASE k.anomaly_kind
+   WHEN 'accepted_before_opened' THEN g.accepted_at IS NOT NULL AND g.opened_at IS NOT NULL AND g.accepted_at < g.opened_at
+   ELSE g.accepted_at IS NOT NULL AND g.opened_at IS NULL END) AS gift_count FROM k"""
+)
+
+CENSORING_BREAKDOWN_SQL = _sql(
+    """c AS (SELECT
+  count(*) FILTER (WHERE opened_at = TIMESTAMP '2025-12-31 23:59:59') AS o,
+  count(*) FILTER (WHERE accepted_at = TIMESTAMP '2025-12-31 23:59:59') AS a,
+  count(*) FILTER (WHERE shipped_at = TIMESTAMP '2025-12-31 23:59:59') AS s,
+  count(*) FILTER (WHERE delivered_at = TIMESTAMP '2025-12-31 23:59:59') AS d FROM stg_gifts)
+SELECT 'opened' AS stage, o AS censored_gifts FROM c UNION ALL SELECT 'accepted', a FROM c
+UNION ALL SELECT 'shipped', s FROM c UNION ALL SELECT 'delivered', d FROM c"""
+)
+
+AMOUNT_CONSISTENCY_SQL = _sql(
+    """c AS (SELECT
+  count(*) FILTER (WHERE was_accepted AND final_amount_cents <= 0) AS a,
+  count(*) FILTER (WHERE was_accepted AND final_amount_cents IS NULL) AS b,
+  count(*) FILTER (WHERE NOT was_accepted AND final_amount_cents IS NOT NULL AND final_amount_cents <> 0) AS c,
+  count(*) FILTER (WHERE NOT was_accepted AND final_amount_cents IS NULL) AS d FROM stg_gifts)
+SELECT 'accepted_not_positive' AS violation, a AS gift_count FROM c UNION ALL SELECT 'accepted_null_amount', b FROM c
+UNION ALL SELECT 'unaccepted_nonzero', c FROM c UNION ALL SELECT 'unaccepted_null_amount', d FROM c"""
+)
+
+DQ_WEEKLY_MONITORS_SQL = _sql(
+    """w AS (SELECT CAST(date_trunc('week', CAST(sent_at AS DATE)) AS DATE) AS week_start, count(*) AS gifts,
+             count(*) FILTER (WHERE has_lifecycle_anomaly) AS anomalous,
+             count(*) FILTER (WHERE is_lifecycle_censored) AS censored,
+             count(*) FILTER (WHERE (was_accepted AND (final_amount_cents <= 0 OR final_amount_cents IS NULL))
+                                 OR (NOT was_accepted AND (final_amount_cents IS NULL OR final_amount_cents <> 0)))
+               AS amount_violations
+      FROM stg_gifts WHERE sent_at IS NOT NULL GROUP BY 1)
+SELECT w.*, w.anomalous - p.anomalous AS anomalous_change
+FROM w LEFT JOIN w p ON p.week_start = w.week_start - 7"""
+)
+
+ORPHANED_REFERENCES_SQL = _sql(
+    """o AS (
+  SELECT 'gifts.batch_id' AS relation, batch_id AS key_value FROM current_gifts
+   WHERE batch_id IS NOT NULL AND batch_id NOT IN (SELECT batch_id FROM gift_batches WHERE batch_id IS NOT NULL)
+  UNION ALL SELECT 'gifts.product_id', product_id FROM current_gifts
+   WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+  UNION ALL SELECT 'gift_batches.sender_user_id', sender_user_id FROM gift_batches
+   WHERE sender_user_id IS NOT NULL AND sender_user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)
+  UNION ALL SELECT 'users.company_id', company_id FROM users
+   WHERE company_id IS NOT NULL AND company_id NOT IN (SELECT company_id FROM companies WHERE company_id IS NOT NULL))
+SELECT relation, key_value, count(*) AS referencing_rows FROM o GROUP BY ALL"""
+)
+
+DUPLICATE_KEY_REPORT_SQL = """
+SELECT * FROM (
+  SELECT 'companies' AS table_name, company_id AS key_value, count(*) AS row_count,
+         count(DISTINCT (name, employee_count, industry, created_at, plan_type)) AS distinct_versions
+  FROM companies GROUP BY 2
+  UNION ALL SELECT 'users', user_id, count(*), count(DISTINCT (created_at, company_id)) FROM users GROUP BY 2
+  UNION ALL SELECT 'gift_batches', batch_id, count(*),
+         count(DISTINCT (sender_user_id, created_at, scheduled_send_at, gift_type, is_international)) FROM gift_batches GROUP BY 2
+  UNION ALL SELECT 'gifts', gift_id, count(*),
+         count(DISTINCT (batch_id, product_id, recipient_email, sent_at, opened_at, accepted_at, shipped_at, delivered_at,
+                         final_amount_cents, was_swapped, loaded_at)) FROM gifts GROUP BY 2
+  UNION ALL SELECT 'products', product_id, count(*), count(DISTINCT (brand_name, category, price_cents, is_swag))
+  FROM products GROUP BY 2
+) WHERE row_count >= 2"""
+
+def _quarantine_sql() -> str:
+    from ribbon.plans.staging import _sql_text_bool, _sql_text_long, _sql_text_time
+
+    bad_stage = " OR ".join(f"({c} IS NOT NULL AND {_sql_text_time(c)} IS NULL)" for c in ("opened_at", "accepted_at", "shipped_at", "delivered_at"))
+    return f"""SELECT gift_id, loaded_at, reason FROM (
+  SELECT gift_id, loaded_at, CASE
+    WHEN sent_at IS NULL OR {_sql_text_time('sent_at')} IS NULL THEN 'bad_sent_at'
+    WHEN {bad_stage} THEN 'bad_stage_time'
+    WHEN final_amount_cents IS NOT NULL AND {_sql_text_long('final_amount_cents')} IS NULL THEN 'bad_amount'
+    WHEN was_swapped IS NOT NULL AND {_sql_text_bool('was_swapped')} IS NULL THEN 'bad_swapped'
+    WHEN batch_id IS NULL THEN 'missing_batch'
+    WHEN product_id IS NULL THEN 'missing_product' END AS reason
+  FROM gifts) WHERE reason IS NOT NULL"""
+
+
+QUARANTINE_BAD_GIFTS_SQL = _quarantine_sql()

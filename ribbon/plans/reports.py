@@ -634,3 +634,233 @@ def segment_drift_monthly(m: GiftModels, year: int = 2025) -> DataFrame:
         "sender_segment",
         F.when(prior_end == expected_prior_end, F.col("sender_segment") != prior).alias("changed"),
     )
+
+
+# Reference SQL (DuckDB) for the reports with as_of 2026-01-05, written
+# independently of the DataFrame code above; the tests compare the two.
+def _sql(body: str) -> str:
+    from ribbon.plans.marts import MART_CTES, _with
+
+    return _with(MART_CTES + ",\n" + body)
+
+
+def _r(num: str, den: str, places: int, scale: int = 1) -> str:
+    from ribbon.plans.marts import _round_sql
+
+    return _round_sql(num, den, places, scale)
+
+
+def _gmv_bucket_sql(bucket: str, name: str, with_mean: bool) -> str:
+    mean = f", {_r('sum(final_amount_cents)', 'count(final_amount_cents)', 2, 100)} AS avg_amount_usd" if with_mean else ""
+    return _sql(
+        f"""x AS (SELECT *, {bucket} AS {name} FROM gmv_rows)
+SELECT {name}, sender_segment, count(*) AS gifts_accepted, CAST(sum(final_amount_cents) AS BIGINT) AS gmv_cents,
+       CAST(sum(final_amount_cents) AS DOUBLE) / 100 AS gmv_usd{mean}
+FROM x GROUP BY ALL"""
+    )
+
+
+GMV_DAILY_BY_SEGMENT_SQL = _gmv_bucket_sql("accepted_date", "accepted_date", False)
+GMV_WEEKLY_BY_SEGMENT_SQL = _gmv_bucket_sql("CAST(date_trunc('week', accepted_date) AS DATE)", "week_start", True)
+GMV_MONTHLY_BY_SEGMENT_SQL = _gmv_bucket_sql("CAST(date_trunc('month', accepted_date) AS DATE)", "month_start", True)
+
+GMV_CATEGORY_MIX_SQL = _sql(
+    f"""c AS (SELECT category, count(*) AS gifts_accepted, sum(final_amount_cents) AS gmv_cents FROM gmv_rows GROUP BY 1)
+SELECT category, gifts_accepted, CAST(gmv_cents AS BIGINT) AS gmv_cents, CAST(gmv_cents AS DOUBLE) / 100 AS gmv_usd,
+       {_r('gmv_cents', '(SELECT sum(gmv_cents) FROM c)', 4)} AS gmv_share
+FROM c"""
+)
+
+BRAND_GMV_RANKING_SQL = _sql(
+    """b AS (SELECT brand_name, CAST(sum(final_amount_cents) AS BIGINT) AS gmv_cents, count(*) AS gifts_accepted
+      FROM gmv_rows WHERE brand_name IS NOT NULL GROUP BY 1)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY gmv_cents DESC NULLS LAST, brand_name) AS BIGINT) AS rank,
+         brand_name, gmv_cents, gifts_accepted FROM b) WHERE rank <= 20"""
+)
+
+SWAP_RATE_BY_CATEGORY_SQL = _sql(
+    f"""s AS (SELECT category, count(*) AS a, count(*) FILTER (WHERE was_swapped) AS w FROM gmv_rows GROUP BY 1)
+SELECT category, a AS gifts_accepted, w AS gifts_swapped, {_r('w', 'a', 4)} AS swap_rate FROM s"""
+)
+
+CENSORED_GMV_IMPACT_SQL = _sql(
+    f"""d AS (SELECT accepted_date, sum(final_amount_cents) AS g,
+             coalesce(sum(final_amount_cents) FILTER (WHERE NOT is_lifecycle_censored), 0) AS u
+      FROM gmv_rows GROUP BY 1)
+SELECT accepted_date, CAST(g AS BIGINT) AS gmv_cents, CAST(u AS BIGINT) AS gmv_cents_uncensored,
+       {_r('g', '(SELECT sum(g) FROM d)', 4)} AS share_of_total FROM d"""
+)
+
+ACCEPTANCE_DAILY_BY_SEGMENT_SQL = _sql(
+    f"""a AS (SELECT sent_date, sender_segment, count(*) AS n, count(*) FILTER (WHERE was_accepted) AS k
+      FROM matured_rows GROUP BY ALL)
+SELECT sent_date, sender_segment, n AS gifts_sent, k AS gifts_accepted, {_r('k', 'n', 4)} AS acceptance_rate FROM a"""
+)
+
+INTERNATIONAL_ACCEPTANCE_GAP_SQL = _sql(
+    f"""a AS (SELECT sender_segment, is_international, count(*) AS n, count(*) FILTER (WHERE was_accepted) AS k
+      FROM matured_rows GROUP BY ALL)
+SELECT sender_segment, is_international, n AS gifts_sent, k AS gifts_accepted, {_r('k', 'n', 4)} AS acceptance_rate FROM a"""
+)
+
+SCHEDULED_VS_IMMEDIATE_ACCEPTANCE_SQL = _sql(
+    f"""a AS (SELECT sender_segment, was_scheduled, count(*) AS n, count(*) FILTER (WHERE was_accepted) AS k,
+             sum(days_to_accept) AS ds, count(days_to_accept) AS dn
+      FROM matured_rows GROUP BY ALL)
+SELECT sender_segment, was_scheduled, n AS gifts_sent, k AS gifts_accepted, {_r('k', 'n', 4)} AS acceptance_rate,
+       {_r('ds', 'dn', 2)} AS mean_days_to_accept FROM a"""
+)
+
+ACCEPTANCE_DRIFT_SQL = _sql(
+    f"""d AS (SELECT sent_date, sender_segment, count(*) AS n, count(*) FILTER (WHERE was_accepted) AS a
+      FROM matured_rows GROUP BY ALL),
+b AS (SELECT x.sent_date, x.sender_segment, x.n, x.a, sum(y.n) AS bn, sum(y.a) AS ba
+      FROM d x JOIN d y ON x.sender_segment IS NOT DISTINCT FROM y.sender_segment
+       AND y.sent_date BETWEEN x.sent_date - 28 AND x.sent_date - 1
+      GROUP BY ALL)
+SELECT sent_date, sender_segment, {_r('a', 'n', 4)} AS day_rate, {_r('ba', 'bn', 4)} AS baseline_rate,
+       {_r('a * bn - ba * n', 'n * bn', 4)} AS gap
+FROM b WHERE bn > 0 AND 20 * abs(a * bn - ba * n) > n * bn"""
+)
+
+ACCEPTANCE_LATENCY_CURVE_SQL = _sql(
+    f"""p AS (SELECT days_to_accept FROM stg_gifts WHERE days_to_accept IS NOT NULL),
+t AS (SELECT unnest([1, 3, 7, 14]) AS max_days)
+SELECT CAST(t.max_days AS BIGINT) AS max_days, count(p.days_to_accept) AS accepted_gifts,
+       {_r('count(p.days_to_accept)', '(SELECT count(*) FROM p)', 4)} AS share
+FROM t LEFT JOIN p ON p.days_to_accept <= t.max_days GROUP BY t.max_days"""
+)
+
+SEGMENT_CONCENTRATION_SQL = _sql(
+    f"""c AS (SELECT sender_segment, count(*) AS companies FROM int_sender_segment GROUP BY 1),
+g AS (SELECT s.sender_segment, count(*) AS gifts,
+             coalesce(sum(e.final_amount_cents) FILTER (WHERE e.was_accepted AND NOT e.has_lifecycle_anomaly), 0) AS gmv,
+             count(*) FILTER (WHERE CAST(e.sent_at AS DATE) <= DATE '2025-12-22' AND NOT e.has_lifecycle_anomaly) AS m,
+             count(*) FILTER (WHERE CAST(e.sent_at AS DATE) <= DATE '2025-12-22' AND NOT e.has_lifecycle_anomaly
+                              AND e.was_accepted) AS k
+      FROM int_gifts_enriched e LEFT JOIN seg s ON e.company_id = s.company_id GROUP BY 1),
+j AS (SELECT coalesce(c.sender_segment, g.sender_segment) AS sender_segment, coalesce(c.companies, 0) AS companies,
+             coalesce(g.gifts, 0) AS gifts, coalesce(g.gmv, 0) AS gmv_cents, g.m, g.k
+      FROM c FULL JOIN g ON c.sender_segment IS NOT DISTINCT FROM g.sender_segment)
+SELECT sender_segment, companies, gifts, CAST(gmv_cents AS BIGINT) AS gmv_cents, {_r('k', 'm', 4)} AS acceptance_rate,
+       {_r('companies', '(SELECT sum(companies) FROM j)', 4)} AS company_share,
+       {_r('gifts', '(SELECT sum(gifts) FROM j)', 4)} AS gift_share,
+       {_r('gmv_cents', '(SELECT sum(gmv_cents) FROM j)', 4)} AS gmv_share
+FROM j"""
+)
+
+SEGMENT_THRESHOLD_PROFILE_SQL = _sql(
+    f"""b AS (SELECT s.sender_segment, x.n FROM seg_batches x LEFT JOIN seg s ON x.company_id = s.company_id),
+r AS (SELECT sender_segment, n, row_number() OVER (PARTITION BY sender_segment ORDER BY n) AS rn,
+             count(*) OVER (PARTITION BY sender_segment) AS k FROM b),
+p AS (SELECT sender_segment, n AS p90 FROM r WHERE rn = (9 * k + 9) // 10),
+c AS (SELECT sender_segment, CAST(sum(round(acceptance_rate * 10000)) AS BIGINT) AS bp, count(acceptance_rate) AS rc,
+             min(acceptance_rate) AS min_rate, min(total_gifts_sent) AS min_total
+      FROM int_sender_segment GROUP BY 1)
+SELECT coalesce(p.sender_segment, c.sender_segment) AS sender_segment, CAST(p.p90 AS BIGINT) AS p90_batch_size,
+       {_r('c.bp', 'c.rc', 4, 10000)} AS mean_company_rate, c.min_rate AS min_company_rate,
+       CAST(c.min_total AS BIGINT) AS min_total_gifts
+FROM p FULL JOIN c ON p.sender_segment IS NOT DISTINCT FROM c.sender_segment"""
+)
+
+BATCH_SIZE_DISPERSION_SQL = _sql(
+    """x AS (SELECT 1)
+SELECT company_id, count(*) AS batches, avg(n) AS mean_size, var_samp(n) AS var_size, CAST(max(n) AS BIGINT) AS max_size
+FROM seg_batches GROUP BY 1"""
+)
+
+LIFECYCLE_FUNNEL_SQL = _sql(
+    f"""f AS (SELECT s.sender_segment, count(*) AS n, count(*) FILTER (WHERE was_opened) AS o,
+             count(*) FILTER (WHERE was_accepted) AS a, count(*) FILTER (WHERE was_shipped) AS sh,
+             count(*) FILTER (WHERE was_delivered) AS d, count(*) FILTER (WHERE was_opened AND NOT was_accepted) AS ona
+      FROM int_gifts_enriched e LEFT JOIN seg s ON e.company_id = s.company_id GROUP BY 1)
+SELECT sender_segment, n AS gifts, {_r('o', 'n', 4)} AS opened_share, {_r('a', 'n', 4)} AS accepted_share,
+       {_r('sh', 'n', 4)} AS shipped_share, {_r('d', 'n', 4)} AS delivered_share,
+       {_r('ona', 'o', 4)} AS opened_not_accepted_share FROM f"""
+)
+
+IN_FLIGHT_GIFTS_SQL = _sql(
+    """f AS (SELECT s.sender_segment, CASE WHEN was_delivered THEN 'delivered' WHEN was_shipped THEN 'shipped'
+             WHEN was_accepted THEN 'accepted' WHEN was_opened THEN 'opened' ELSE 'sent' END AS stage, e.*
+      FROM int_gifts_enriched e LEFT JOIN seg s ON e.company_id = s.company_id
+      WHERE CAST(e.sent_at AS DATE) > DATE '2025-12-22' AND NOT e.has_lifecycle_anomaly)
+SELECT sender_segment, stage, count(*) AS gifts,
+       CAST(coalesce(sum(final_amount_cents) FILTER (WHERE was_accepted), 0) AS BIGINT) AS gmv_cents
+FROM f GROUP BY ALL"""
+)
+
+OPEN_TO_ACCEPT_TIMING_SQL = _sql(
+    f"""g AS (SELECT s.sender_segment, epoch_us(e.accepted_at) - epoch_us(e.opened_at) AS us
+      FROM int_gifts_enriched e LEFT JOIN seg s ON e.company_id = s.company_id
+      WHERE e.was_accepted AND e.was_opened AND NOT e.has_lifecycle_anomaly AND NOT e.is_lifecycle_censored),
+r AS (SELECT sender_segment, us, row_number() OVER (PARTITION BY sender_segment ORDER BY us) AS rn,
+             count(*) OVER (PARTITION BY sender_segment) AS k FROM g),
+q AS (SELECT sender_segment, max(us) FILTER (WHERE rn = (k + 1) // 2) AS p50,
+             max(us) FILTER (WHERE rn = (9 * k + 9) // 10) AS p90, count(*) AS n, sum(us) AS total FROM r GROUP BY 1)
+SELECT sender_segment, n AS gifts, {_r('p50', '1', 2, 3600000000)} AS p50_gap_hours,
+       {_r('p90', '1', 2, 3600000000)} AS p90_gap_hours, {_r('total', 'n', 2, 3600000000)} AS mean_gap_hours FROM q"""
+)
+
+LTV_COHORT_SUMMARY_SQL = marts.FCT_SENDER_LTV_SQL.replace(
+    "SELECT f.sender_user_id, f.company_id", ", ltv AS (SELECT f.sender_user_id, f.company_id", 1
+) + f""")
+, l AS (SELECT sender_segment, CAST(date_trunc('month', CAST(first_active_at AS DATE)) AS DATE) AS cohort_month,
+             CAST(round(gmv_lifetime_usd * 100) AS BIGINT) AS c, CAST(round(gmv_first_180d_usd * 100) AS BIGINT) AS w
+      FROM ltv),
+r AS (SELECT *, row_number() OVER (PARTITION BY sender_segment, cohort_month ORDER BY c) AS rn,
+             count(*) OVER (PARTITION BY sender_segment, cohort_month) AS k FROM l)
+SELECT sender_segment, cohort_month, count(*) AS senders,
+       CAST(max(c) FILTER (WHERE rn = (k + 1) // 2) AS DOUBLE) / 100 AS median_ltv_usd,
+       {_r('sum(c)', 'count(*)', 2, 100)} AS mean_ltv_usd, count(w) AS mature_senders,
+       {_r('sum(w)', 'count(w)', 2, 100)} AS mean_first_180d_usd
+FROM r GROUP BY ALL"""
+
+NEVER_CONVERTED_SENDERS_SQL = marts.FCT_SENDER_LTV_SQL.replace(
+    "SELECT f.sender_user_id, f.company_id", ", ltv AS (SELECT f.sender_user_id, f.company_id", 1
+) + """)
+SELECT sender_user_id, gifts_sent, first_active_at, sender_segment FROM ltv WHERE gifts_accepted = 0"""
+
+SIGNUP_AFTER_FIRST_BATCH_SQL = _sql(
+    """fb AS (SELECT sender_user_id, min(batch_created_at) AS first_batch_at FROM stg_gift_batches GROUP BY 1),
+su AS (SELECT user_id, min(user_created_at) AS signup_at FROM stg_users GROUP BY 1)
+SELECT su.user_id, su.signup_at, fb.first_batch_at,
+       CAST(trunc((epoch_us(su.signup_at) - epoch_us(fb.first_batch_at)) / 86400000000.0) AS BIGINT) AS days_after
+FROM su JOIN fb ON su.user_id = fb.sender_user_id WHERE su.signup_at > fb.first_batch_at"""
+)
+
+USERS_NEVER_SENT_SQL = """SELECT DISTINCT user_id FROM users u
+WHERE NOT EXISTS (SELECT 1 FROM gift_batches b WHERE b.sender_user_id = u.user_id)"""
+
+Q4_READINESS_PACING_SQL = _sql(
+    f"""x AS (SELECT company_id, CAST(sent_at AS DATE) AS d, was_accepted AND NOT has_lifecycle_anomaly AS ok,
+             final_amount_cents AS amt FROM int_gifts_enriched WHERE company_id IS NOT NULL),
+y AS (SELECT company_id,
+             count(*) FILTER (WHERE d BETWEEN DATE '2025-08-01' AND DATE '2025-10-31') AS ao,
+             count(*) FILTER (WHERE d BETWEEN DATE '2025-10-01' AND DATE '2025-12-31') AS q4,
+             coalesce(sum(amt) FILTER (WHERE ok AND d BETWEEN DATE '2025-08-01' AND DATE '2025-10-31'), 0) AS aog,
+             coalesce(sum(amt) FILTER (WHERE ok AND d BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'), 0) AS q4g
+      FROM x GROUP BY 1)
+SELECT company_id, ao AS aug_oct_gifts, q4 AS q4_gifts, CAST(aog AS BIGINT) AS aug_oct_gmv_cents,
+       CAST(q4g AS BIGINT) AS q4_gmv_cents, {_r('q4', 'ao', 4)} AS q4_to_aug_oct_ratio
+FROM y WHERE ao + q4 > 0"""
+)
+
+METRICS_DAILY_ROLLING_SQL = _sql(
+    f"""spine AS (SELECT CAST(d AS DATE) AS day, s AS sender_segment
+      FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d),
+           (SELECT unnest(['mass_outreach', 'targeted', NULL]) AS s)),
+g AS (SELECT accepted_date AS day, sender_segment, sum(final_amount_cents) AS cents FROM gmv_rows GROUP BY ALL),
+sent AS (SELECT CAST(e.sent_at AS DATE) AS day, s.sender_segment, count(*) AS n, count(DISTINCT e.sender_user_id) AS senders
+         FROM int_gifts_enriched e LEFT JOIN seg s ON e.company_id = s.company_id GROUP BY ALL),
+j AS (SELECT spine.day, spine.sender_segment, CAST(coalesce(g.cents, 0) AS BIGINT) AS gmv_cents,
+             coalesce(sent.n, 0) AS gifts_sent, coalesce(sent.senders, 0) AS active_senders
+      FROM spine
+      LEFT JOIN g ON g.day = spine.day AND g.sender_segment IS NOT DISTINCT FROM spine.sender_segment
+      LEFT JOIN sent ON sent.day = spine.day AND sent.sender_segment IS NOT DISTINCT FROM spine.sender_segment),
+w AS (SELECT *, sum(gmv_cents) OVER w7 AS s7, count(*) OVER w7 AS n7, sum(gmv_cents) OVER w28 AS s28, count(*) OVER w28 AS n28
+      FROM j WINDOW w7 AS (PARTITION BY sender_segment ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+                    w28 AS (PARTITION BY sender_segment ORDER BY day ROWS BETWEEN 27 PRECEDING AND CURRENT ROW))
+SELECT day, sender_segment, gmv_cents, gifts_sent, active_senders, {_r('s7', 'n7', 2, 100)} AS gmv_7d_avg_usd,
+       {_r('s28', 'n28', 2, 100)} AS gmv_28d_avg_usd FROM w"""
+)

@@ -12,8 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO date, optionally followed by ' ' or 'T', HH:MM:SS, a fraction of up to
-# six digits and a 'Z' or +HH:MM / -HH:MM offset.  Groups: 1 year, 2 month,
-# 3 day, 4 hour, 5 minute, 6 second, 7 fraction with its dot, 8 offset.
+# six digits and a 'Z' or +HH:MM / -HH:MM offset.
 TEXT_TIME_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
     r"(?:[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
@@ -34,38 +33,17 @@ def _col(c: Column | str) -> Column:
 def text_time(c: Column | str) -> Column:
     """Text to a UTC ``timestamp_ntz``; NULL unless it is a valid ISO time.
 
-    A date alone means midnight.  An offset is removed, so
-    ``2025-10-21T22:21:47+02:00`` becomes ``2025-10-21 20:21:47``.  Invalid
-    calendar values (month 13, 30 February, hour 24, second 60) give NULL.
+    The trimmed text must match ``TEXT_TIME_PATTERN``; it is then read by
+    Spark's own ISO timestamp cast, which rejects impossible calendar values
+    (month 13, 30 February, hour 24) and applies an offset, so
+    ``2025-10-21T22:21:47+02:00`` becomes ``2025-10-21 20:21:47``.  A date
+    alone means midnight.  Offsets beyond the +-18:00 that time zones use
+    give NULL.  Relies on the UTC session time zone set by
+    ``ribbon.session.tune``.  One pattern test and one cast per value keep
+    the expression small enough for whole-stage code generation.
     """
     s = F.trim(_col(c))
-    part = [F.regexp_extract(s, TEXT_TIME_PATTERN, i) for i in range(1, 9)]
-    year, month, day, hour, minute, second, fraction, offset = part
-    has_time = hour != F.lit("")
-    seconds = F.concat(second, fraction).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        year.cast("int"),
-        month.cast("int"),
-        day.cast("int"),
-        F.when(has_time, hour.cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, minute.cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, seconds).otherwise(F.lit(0).cast("decimal(8,6)")),
-    )
-    offset_seconds = (
-        F.when((offset == F.lit("")) | (offset == F.lit("Z")), F.lit(0))
-        .otherwise(
-            F.when(F.substring(offset, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
-            * (
-                F.substring(offset, 2, 2).cast("int") * 3600
-                + F.substring(offset, 5, 2).cast("int") * 60
-            )
-        )
-    )
-    valid = (
-        s.rlike(TEXT_TIME_PATTERN)
-        & (~has_time | ((hour.cast("int") < 24) & (minute.cast("int") < 60) & (second.cast("int") < 60)))
-    )
-    return F.when(valid, F.timestamp_add("SECOND", -offset_seconds, local))
+    return F.when(s.rlike(TEXT_TIME_PATTERN), s.try_cast("timestamp").cast("timestamp_ntz"))
 
 
 def text_long(c: Column | str) -> Column:

@@ -23,14 +23,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ribbon.config import RunConfig
 from ribbon.functions.numeric import round_ratio
-from ribbon.operators.quantiles import rank_quantile
-
-MEDIAN = Fraction(1, 2)
 
 
 def is_mature(config: RunConfig, sent_at: str = "sent_at") -> Column:
@@ -69,32 +66,47 @@ def classify(total: Column, median: Column, accepted: Column, matured: Column, c
 
 def segments_from_batch_counts(counts: DataFrame, config: RunConfig, keys: tuple[str, ...] = ()) -> DataFrame:
     """Segments from per-(company, batch) counts; ``keys`` adds outer grouping
-    columns (for instance a month end) that are never NULL."""
+    columns (for instance a month end) that are never NULL.
+
+    Batches are first counted per (company, batch size), and one window per
+    company over those rows gives both the totals and the running count that
+    locates the lower median, so the batch counts are read once and a
+    company's work is bounded by its number of distinct batch sizes.
+    """
     keys = list(keys)
-    totals = counts.groupBy(*keys, "company_id").agg(
-        F.sum("gifts").alias("total_gifts_sent"),
+    company = [*keys, "company_id"]
+    sizes = counts.groupBy(*company, F.col("gifts").alias("size")).agg(
+        F.count(F.lit(1)).alias("_batches"),
+        F.sum("gifts").alias("_gifts"),
         F.sum("matured").alias("_matured"),
         F.sum("matured_accepted").alias("_accepted"),
     )
-    medians = rank_quantile(
-        counts.where(F.col("company_id").isNotNull()),
-        [*keys, "company_id"],
-        "gifts",
-        MEDIAN,
-        "median_gifts_per_batch",
+    whole = Window.partitionBy(*company)
+    running = whole.orderBy("size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = sizes.select(
+        *company,
+        "size",
+        "_batches",
+        F.sum("_batches").over(running).alias("_cum"),
+        F.sum("_batches").over(whole).alias("_n"),
+        F.sum("_gifts").over(whole).alias("total_gifts_sent"),
+        F.sum("_matured").over(whole).alias("_matured_all"),
+        F.sum("_accepted").over(whole).alias("_accepted_all"),
     )
-    joined = totals.join(medians, [*keys, "company_id"], "left")
-    return joined.select(
+    middle = F.call_function("div", F.col("_n") + F.lit(1), F.lit(2))
+    picked = ranked.where((F.col("_cum") >= middle) & (F.col("_cum") - F.col("_batches") < middle))
+    median = F.when(F.col("company_id").isNotNull(), F.col("size"))
+    return picked.select(
         *keys,
         "company_id",
         F.col("total_gifts_sent").cast("long").alias("total_gifts_sent"),
-        F.col("median_gifts_per_batch").cast("long").alias("median_gifts_per_batch"),
-        round_ratio("_accepted", "_matured", 4).alias("acceptance_rate"),
+        median.cast("long").alias("median_gifts_per_batch"),
+        round_ratio("_accepted_all", "_matured_all", 4).alias("acceptance_rate"),
         classify(
             F.col("total_gifts_sent"),
-            F.col("median_gifts_per_batch"),
-            F.col("_accepted"),
-            F.col("_matured"),
+            median,
+            F.col("_accepted_all"),
+            F.col("_matured_all"),
             config,
         ).alias("sender_segment"),
     )

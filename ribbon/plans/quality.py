@@ -305,3 +305,17 @@ def _quarantine_sql() -> str:
 
 
 QUARANTINE_BAD_GIFTS_SQL = _quarantine_sql()
+
+
+def _source_profile_sql() -> str:
+    parts = []
+    for table in RAW_TABLE_NAMES:
+        for name, _ in RAW_COLUMNS[table]:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count, "
+                f"count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+SOURCE_PROFILE_SQL = _source_profile_sql()

@@ -864,3 +864,66 @@ w AS (SELECT *, sum(gmv_cents) OVER w7 AS s7, count(*) OVER w7 AS n7, sum(gmv_ce
 SELECT day, sender_segment, gmv_cents, gifts_sent, active_senders, {_r('s7', 'n7', 2, 100)} AS gmv_7d_avg_usd,
        {_r('s28', 'n28', 2, 100)} AS gmv_28d_avg_usd FROM w"""
 )
+
+COMPANY_HEALTH_SQL = _sql(
+    f"""e AS (SELECT * FROM int_gifts_enriched WHERE company_id IS NOT NULL),
+base AS (SELECT company_id, count(DISTINCT sender_user_id) AS senders, count(DISTINCT batch_id) AS batches,
+                count(DISTINCT CAST(date_trunc('week', CAST(sent_at AS DATE)) AS DATE)) AS active_weeks,
+                CAST(coalesce(sum(final_amount_cents) FILTER (WHERE was_accepted), 0) AS BIGINT) AS gmv_lifetime_cents,
+                count(*) FILTER (WHERE was_accepted AND was_swapped) AS sw, count(*) FILTER (WHERE was_accepted) AS acc
+         FROM e GROUP BY 1),
+monthly AS (SELECT company_id, month(CAST(sent_at AS DATE)) AS m,
+                   count(*) FILTER (WHERE was_accepted) / count(*) AS rate
+            FROM e WHERE CAST(sent_at AS DATE) <= DATE '2025-12-22' AND NOT has_lifecycle_anomaly GROUP BY ALL),
+trend AS (SELECT company_id, CASE WHEN count(*) >= 2 THEN regr_slope(rate, m) END AS slope FROM monthly GROUP BY 1)
+SELECT base.company_id, senders, batches, active_weeks, gmv_lifetime_cents, {_r('sw', 'acc', 4)} AS swap_rate,
+       round(trend.slope, 4) AS acceptance_trend
+FROM base LEFT JOIN trend ON base.company_id = trend.company_id"""
+)
+
+SEGMENT_DRIFT_MONTHLY_SQL = _sql(
+    """ends AS (SELECT CAST(last_day(CAST(d AS DATE)) AS DATE) AS month_end
+         FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) t(d)),
+v AS (SELECT ends.month_end, e.company_id, e.batch_id, e.was_accepted, e.has_lifecycle_anomaly,
+             CAST(e.sent_at AS DATE) AS sent_date
+      FROM ends JOIN int_gifts_enriched e ON CAST(e.sent_at AS DATE) <= ends.month_end),
+bc AS (SELECT month_end, company_id, batch_id, count(*) AS n,
+              count(*) FILTER (WHERE sent_date <= month_end - 14 AND NOT has_lifecycle_anomaly) AS m,
+              count(*) FILTER (WHERE sent_date <= month_end - 14 AND NOT has_lifecycle_anomaly AND was_accepted) AS a
+       FROM v GROUP BY ALL),
+rk AS (SELECT month_end, company_id, n, row_number() OVER (PARTITION BY month_end, company_id ORDER BY n) AS r,
+              count(*) OVER (PARTITION BY month_end, company_id) AS k FROM bc WHERE company_id IS NOT NULL),
+md AS (SELECT month_end, company_id, n AS median FROM rk WHERE r = (k + 1) // 2),
+tot AS (SELECT month_end, company_id, sum(n) AS total, sum(m) AS m, sum(a) AS a FROM bc GROUP BY ALL),
+s AS (SELECT tot.month_end, tot.company_id, CAST(tot.total AS BIGINT) AS total_gifts_sent,
+             CAST(md.median AS BIGINT) AS median_gifts_per_batch,
+             CASE WHEN tot.total < 100 THEN 'targeted' WHEN md.median >= 50 THEN 'mass_outreach'
+                  WHEN tot.m > 0 AND 5 * tot.a <= tot.m THEN 'mass_outreach' ELSE 'targeted' END AS sender_segment
+      FROM tot LEFT JOIN md ON tot.month_end = md.month_end AND tot.company_id = md.company_id)
+SELECT cur.*, CASE WHEN prev.sender_segment IS NOT NULL THEN cur.sender_segment <> prev.sender_segment END AS changed
+FROM s cur LEFT JOIN s prev ON prev.company_id IS NOT DISTINCT FROM cur.company_id
+ AND prev.month_end = CAST(last_day(cur.month_end - INTERVAL 1 MONTH) AS DATE)"""
+)
+
+
+def _refresh_sql() -> str:
+    from ribbon.plans import enrich, marts, segments, staging
+
+    tables = [
+        ("stg_companies", staging.STG_COMPANIES_SQL),
+        ("stg_users", staging.STG_USERS_SQL),
+        ("stg_gift_batches", staging.STG_GIFT_BATCHES_SQL),
+        ("stg_products", staging.STG_PRODUCTS_SQL),
+        ("stg_gifts", staging.STG_GIFTS_SQL),
+        ("int_gifts_enriched", enrich.INT_GIFTS_ENRICHED_SQL),
+        ("int_sender_segment", segments.INT_SENDER_SEGMENT_SQL),
+        ("fct_gmv_daily", marts.FCT_GMV_DAILY_SQL),
+        ("fct_acceptance_rate", marts.FCT_ACCEPTANCE_RATE_SQL),
+        ("fct_sender_ltv", marts.FCT_SENDER_LTV_SQL),
+    ]
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in tables
+    )
+
+
+REFRESH_ALL_MODELS_SQL = _refresh_sql()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ribbon.config import RunConfig
 from ribbon.functions.calendar import month_start, week_start
 from ribbon.functions.numeric import round_ratio, usd
-from ribbon.operators.quantiles import rank_quantile
+from ribbon.operators.quantiles import rank_quantile, rank_select
 from ribbon.plans import marts
 from ribbon.plans.build import GiftModels
 from ribbon.plans.segments import batch_counts, is_mature, matured_clean, segments_from_batch_counts
@@ -394,10 +394,9 @@ def open_to_accept_timing(m: GiftModels) -> DataFrame:
     stats = with_seg.groupBy("sender_segment").agg(
         F.count(F.lit(1)).alias("gifts"), F.sum(F.col("gap_us").cast("decimal(38,0)")).alias("_sum_us")
     )
-    p50 = rank_quantile(with_seg, ["sender_segment"], "gap_us", Fraction(1, 2), "_p50")
-    p90 = rank_quantile(with_seg, ["sender_segment"], "gap_us", Fraction(9, 10), "_p90")
+    percentiles = rank_select(with_seg, ["sender_segment"], "gap_us", {"_p50": Fraction(1, 2), "_p90": Fraction(9, 10)})
     hour = 3_600_000_000
-    joined = _null_safe_join(_null_safe_join(stats, p50, ["sender_segment"], "left"), p90, ["sender_segment"], "left")
+    joined = _null_safe_join(stats, percentiles, ["sender_segment"], "left")
     return joined.select(
         "sender_segment",
         "gifts",
@@ -425,7 +424,7 @@ def ltv_cohort_summary(m: GiftModels) -> DataFrame:
         F.count("first_cents").alias("mature_senders"),
         F.sum("first_cents").alias("_first_sum"),
     )
-    median = rank_quantile(ltv, keys, "ltv_cents", Fraction(1, 2), "_median_cents")
+    median = rank_select(ltv, keys, "ltv_cents", {"_median_cents": Fraction(1, 2)})
     joined = _null_safe_join(stats, median, keys, "left")
     return joined.select(
         *keys,

@@ -22,13 +22,18 @@ def _is_reference(name: str) -> bool:
     return name.endswith("_id")
 
 
-def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One CSV extract as text columns named by its header, plus ``_key_ok``."""
+def read_extract(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+    """One CSV extract as text columns named by its header, plus ``_key_ok``.
+
+    ``multiline`` allows quoted fields with line breaks; it reads each file
+    in one task, so exports meant for large loads should be split into many
+    files (or set it off when fields never hold line breaks).
+    """
     text = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .csv(path)
     )
     present = {c.strip().lower(): c for c in text.columns}

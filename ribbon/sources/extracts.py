@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ribbon.functions.parsing import text_long, text_time
+from ribbon.session import tune
 from ribbon.sources.raw import RAW_COLUMNS, RAW_TABLE_NAMES
 from ribbon.sources.store import TableStore, new_run_id
 
@@ -63,6 +64,7 @@ def ingest_raw_extracts(
     Loading the same extracts again publishes a new version with the same
     rows, so a table is replaced, never doubled.
     """
+    tune(spark)
     run_id = run_id or new_run_id()
     store = TableStore(spark, out_root)
     rejected_parts = []

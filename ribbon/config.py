@@ -26,6 +26,7 @@ class RunConfig:
     min_gifts      companies with fewer gifts are always ``targeted``
     bulk_median    a median batch this large marks ``mass_outreach``
     low_rate       a matured acceptance rate this low marks ``mass_outreach``
+    quarantine     keep raw gift rows failing validation out of staging
     """
 
     as_of: dt.date = field(default_factory=_today_utc)
@@ -35,6 +36,7 @@ class RunConfig:
     min_gifts: int = 100
     bulk_median: int = 50
     low_rate: float = 0.20
+    quarantine: bool = False
 
     @property
     def maturity_cutoff(self) -> dt.date:

@@ -49,8 +49,17 @@ class GiftModels:
 
     @cached_property
     def raw_current_gifts(self) -> DataFrame:
-        """Newest extract row per gift, raw columns unchanged."""
-        return staging.current_gift_rows(self.raw.gifts)
+        """Newest extract row per gift, raw columns unchanged.
+
+        With ``config.quarantine`` rows failing validation are set aside
+        first (see ``quality.quarantine_bad_gifts``).
+        """
+        gifts = self.raw.gifts
+        if self.config.quarantine:
+            from ribbon.plans.quality import passing_gift_rows
+
+            gifts = passing_gift_rows(gifts)
+        return staging.current_gift_rows(gifts)
 
     @cached_property
     def stg_gifts(self) -> DataFrame:

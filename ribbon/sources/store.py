@@ -62,18 +62,23 @@ class TableStore:
         done = [v for v in self.versions(table) if v.split("_")[1:2] == [run_id]]
         return f"{self.table_path(table)}/{done[-1]}" if done else None
 
-    def write(self, df: DataFrame, table: str, run_id: str) -> str:
+    def write(self, df: DataFrame, table: str, run_id: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``table``; returns its path.
 
         If this run already completed the table (a restarted run), the
-        finished version is kept and nothing is rewritten.
+        finished version is kept and nothing is rewritten.  ``partition_by``
+        lays the version out in folders by those columns so readers can
+        prune them.
         """
         finished = self.completed_in_run(table, run_id)
         if finished:
             return finished
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
         path = f"{self.table_path(table)}/{stamp}_{_clean(run_id)}_{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def read(self, table: str) -> DataFrame:

@@ -170,12 +170,13 @@ def load_quality_stream(
 
     Identical rows share ``loaded_at`` and therefore the hour, so a row is a
     repeat exactly when an identical row was seen before in the same hour.
-    Distinct rows seen so far are kept per hour in ``seen_rows``; each
-    micro-batch compares only with the hours it touches.
+    Distinct rows seen so far are kept in ``seen_rows``, laid out by load
+    day; each micro-batch reads back only the days it touches (a short list,
+    since rows land in load order), so its cost follows its own size rather
+    than the history's.
     """
     tune(spark)
     counts_sink = BatchFolders(spark, out_root, "load_hour_counts")
-    seen_sink = BatchFolders(spark, out_root, "seen_rows")
     stages = ["sent_at", "opened_at", "accepted_at", "shipped_at", "delivered_at"]
     latest_event = F.greatest(*[text_time(s) for s in stages])
     late = F.timestamp_diff("MICROSECOND", latest_event, F.col("loaded_at").cast("timestamp_ntz")) > F.lit(
@@ -183,17 +184,20 @@ def load_quality_stream(
     )
     seen_schema = GIFT_SCHEMA_DDL + ", load_hour timestamp_ntz"
 
+    seen = BatchFolders(spark, out_root, "seen_rows")
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("load_hour", F.date_trunc("hour", F.col("loaded_at")).cast("timestamp_ntz"))
+        hour = F.date_trunc("hour", F.col("loaded_at")).cast("timestamp_ntz")
+        rows = batch.withColumn("load_hour", hour)
         distinct = rows.select(*GIFT_COLUMNS, "load_hour").distinct()
-        hours = distinct.select("load_hour").distinct()
-        earlier = seen_sink.read(seen_schema).join(hours, "load_hour", "left_semi")
+        days = sorted(r[0].isoformat() for r in distinct.select(F.to_date("load_hour")).distinct().collect() if r[0])
+        earlier = seen.read_partitions(seen_schema, "load_day", days)
         cond = None
         for c in [*GIFT_COLUMNS, "load_hour"]:
             eq = distinct[c].eqNullSafe(earlier[c])
             cond = eq if cond is None else cond & eq
-        new_rows = distinct.join(earlier, cond, "left_anti")
-        seen_sink.write(new_rows, batch_id)
+        new_rows = distinct.join(earlier, cond, "left_anti").persist()
+        seen.write(new_rows.withColumn("load_day", F.to_date("load_hour")), batch_id, partition_by=["load_day"])
         per_hour = rows.groupBy("load_hour").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(first_failed_check().isNotNull()).alias("bad_rows"),
@@ -201,6 +205,7 @@ def load_quality_stream(
         )
         fresh = new_rows.groupBy("load_hour").agg(F.count(F.lit(1)).alias("new_distinct"))
         counts_sink.write(per_hour.join(fresh, "load_hour", "left").fillna(0, ["new_distinct"]), batch_id)
+        new_rows.unpersist()
 
     stream = read_gift_stream(spark, landing, files_per_trigger)
     return _run(stream.writeStream.foreachBatch(publish), checkpoint, available_now)

@@ -15,9 +15,9 @@ class BatchFolders:
         self.name = name
         self.spark = spark
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
         # batch ids are zero-padded so version names sort in batch order
-        self.store.write(df, self.name, f"b{batch_id:012d}")
+        self.store.write(df, self.name, f"b{batch_id:012d}", partition_by)
 
     def read(self, schema: str) -> DataFrame:
         base = self.store.table_path(self.name)
@@ -25,3 +25,20 @@ class BatchFolders:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_partitions(self, schema: str, column: str, values: list[str]) -> DataFrame:
+        """Rows of the ``column=value`` folders of all complete batches.
+
+        One glob covers every (batch, value) pair, so the cost follows the
+        folders read, not the number of batches listed.
+        """
+        versions = self.store.versions(self.name)
+        if not versions or not values:
+            return self.spark.createDataFrame([], schema)
+        base = self.store.table_path(self.name)
+        pattern = f"{base}/{{{','.join(versions)}}}/{column}={{{','.join(values)}}}"
+        fs, path = self.store._fs_path(pattern)
+        matches = fs.globStatus(path)
+        if not matches:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[str(m.getPath().toString()) for m in matches])

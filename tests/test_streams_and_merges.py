@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ribbon.config import pinned
 from ribbon.plans.build import GiftModels
 from ribbon.plans.quality import first_failed_check
-from ribbon.plans.upsert import merge_gift_load, read_current_gifts, upsert_current_gifts
+from ribbon.plans.upsert import compact_current_gifts, merge_gift_load, read_current_gifts, upsert_current_gifts
 from ribbon.streaming import gifts as streams
 from tests.compare import normalise
 
@@ -48,10 +48,13 @@ def test_upsert_resumes_without_doubling(spark, tiny, tmp_path):
     out = str(tmp_path / "current")
     for month in months[: len(months) // 2]:
         upsert_current_gifts(spark, out, gifts.where(F.col("m") == month).drop("m"), month)
-    # a restarted sequence re-applies every load; finished loads are skipped
-    for month in months:
+    compact_current_gifts(spark, out)
+    # a restarted sequence re-applies every load, newest first; finished loads are skipped
+    for month in reversed(months):
         upsert_current_gifts(spark, out, gifts.where(F.col("m") == month).drop("m"), month)
     assert _rows(read_current_gifts(spark, out)) == _rows(tiny.raw_current_gifts)
+    compact_current_gifts(spark, out)
+    assert _rows(read_current_gifts(spark, out)) == _rows(tiny.raw_current_gifts)
 
 
 def test_current_gifts_stream_survives_restart(spark, tiny, tmp_path):

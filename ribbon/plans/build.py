@@ -87,6 +87,13 @@ class GiftModels:
             self.sender_first_activity,
         )
 
+    @cached_property
+    def gifts_one_row_each(self) -> DataFrame:
+        """Enriched columns, one row per gift (lookups reduced per key)."""
+        return enrich.one_row_per_gift(
+            self.stg_gifts, self.stg_gift_batches, self.stg_users, self.stg_companies, self.stg_products
+        )
+
     @cached_property
     def int_sender_segment(self) -> DataFrame:
         return segments.sender_segments(self.int_gifts_enriched, self.config)

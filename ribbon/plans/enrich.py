@@ -113,6 +113,34 @@ def enrich_gifts(
     return joined.select(*ENRICHED_COLUMNS, *extra)
 
 
+def one_row_per_gift(
+    stg_gifts: DataFrame,
+    stg_batches: DataFrame,
+    stg_users: DataFrame,
+    stg_companies: DataFrame,
+    stg_products: DataFrame,
+) -> DataFrame:
+    """Enriched columns with exactly one row per gift.
+
+    Where a lookup key repeats (a re-exported company, a repriced product),
+    each lookup is first reduced to one row per key by taking the smallest
+    value of every column.  The reduction runs on the lookup tables, which
+    are far smaller than the gifts, so no aggregation over gifts is needed.
+    """
+    profile = batch_profile(stg_batches, stg_users, stg_companies)
+    batch_cols = [c for c in profile.columns if c != "batch_id"]
+    per_batch = profile.groupBy("batch_id").agg(*[F.min(c).alias(c) for c in batch_cols])
+    product_cols = ["brand_name", "category", "list_price_cents", "is_swag"]
+    per_product = stg_products.groupBy("product_id").agg(*[F.min(c).alias(c) for c in product_cols])
+    joined = (
+        stg_gifts.drop("was_sent")
+        .join(per_batch, "batch_id", "left")
+        .join(per_product, "product_id", "left")
+        .withColumn("was_scheduled", F.col("scheduled_send_at").isNotNull())
+    )
+    return joined.select(*ENRICHED_COLUMNS)
+
+
 # Reference SQL (DuckDB) for the enriched table, over the staged subqueries
 # of ``ribbon.plans.staging.STAGING_CTES``; used by the tests.
 ENRICHED_CTE = """

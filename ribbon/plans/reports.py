@@ -17,7 +17,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ribbon.config import RunConfig
 from ribbon.functions.calendar import month_start, week_start
 from ribbon.functions.numeric import round_ratio, usd
 from ribbon.operators.quantiles import rank_quantile, rank_select

@@ -1,6 +1,6 @@
 """Streams over the gift extract rows.
 
-current gifts      newest row per gift_id, merged micro-batch by micro-batch
+current gifts      newest row per gift_id, each micro-batch merged as a load
 GMV by accepted day  running GMV, revised when a gift's newer row moves it
 load quality       per load hour: rows, rows failing validation, exact
                    repeats and rows landing long after their last event
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ribbon.functions.parsing import text_long, text_time
-from ribbon.operators.latest import latest_per_key
 from ribbon.plans.quality import first_failed_check
+from ribbon.plans.upsert import read_current_gifts as read_merged_gifts
+from ribbon.plans.upsert import upsert_current_gifts
 from ribbon.session import tune
 from ribbon.sources.raw import RAW_COLUMNS, raw_schema
 from ribbon.streaming.sink import BatchFolders
@@ -55,26 +56,27 @@ def current_gifts_stream(
     spark: SparkSession, landing: str, out_root: str, checkpoint: str, files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Keep ``<out_root>/current_gift_changes`` up to date from the stream.
-
-    Each micro-batch keeps its newest row per gift and writes it once; the
-    current table is the newest row per gift over all written batches
-    (``read_current_gifts``).  Rows are never dropped for being late: a late
-    row with an older ``loaded_at`` simply loses to the newer one.
+    """Keep the current-gifts table under ``out_root`` up to date from the stream.
+
+    Each micro-batch is merged exactly like an incremental load
+    (``ribbon.plans.upsert``): its newest row per gift becomes a delta named
+    after the batch id, written once even if the batch is replayed.  The
+    current table is the newest row per gift over base and deltas
+    (``read_current_gifts``); ``compact_current_gifts`` folds the deltas.
+    Rows are never dropped for being late: a late row with an older
+    ``loaded_at`` simply loses to the newer one.
     """
     tune(spark)
-    sink = BatchFolders(spark, out_root, "current_gift_changes")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sink.write(latest_per_key(batch, "gift_id", "loaded_at"), batch_id)
+        upsert_current_gifts(spark, out_root, batch, f"batch{batch_id:012d}")
 
     stream = read_gift_stream(spark, landing, files_per_trigger)
     return _run(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def read_current_gifts(spark: SparkSession, out_root: str) -> DataFrame:
-    changes = BatchFolders(spark, out_root, "current_gift_changes").read(GIFT_SCHEMA_DDL)
-    return latest_per_key(changes, "gift_id", "loaded_at").select(*GIFT_COLUMNS)
+    return read_merged_gifts(spark, out_root).select(*GIFT_COLUMNS)
 
 
 # ---------------------------------------------------- GMV by accepted day

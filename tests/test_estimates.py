@@ -14,7 +14,6 @@ from ribbon.plans import estimates, reports
 from ribbon.plans.build import GiftModels
 from ribbon.plans.segments import sender_segments
 from ribbon.plans import quality
-from tests.compare import normalise
 
 
 @pytest.fixture(scope="module")

@@ -30,6 +30,26 @@ class GiftModels:
         tune(spark)
         return cls(read_raw(spark, root), config)
 
+    @classmethod
+    def from_published(
+        cls, spark: SparkSession, raw_root: str, models_root: str, config: RunConfig | None = None
+    ) -> "GiftModels":
+        """Models whose tables are read from a refresh published under
+        ``models_root`` (see ``refresh_all_models``) instead of recomputed.
+
+        Reports built on these models scan the written tables; only jobs that
+        need the raw extracts themselves read ``raw_root``.  ``config`` must
+        match the one the refresh used.
+        """
+        from ribbon.sources.store import TableStore
+
+        models = cls.from_path(spark, raw_root, config)
+        store = TableStore(spark, models_root)
+        for name in MODEL_TABLES:
+            if store.current_path(name):
+                models.__dict__[name] = store.read(name)
+        return models
+
     # staging
     @cached_property
     def stg_companies(self) -> DataFrame:

@@ -114,3 +114,33 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(small):
     flat_error = (merged["flat"] - merged["gmv_cents"]).abs().sum()
     assert len(merged) == 28 * 3
     assert model_error < flat_error
+
+
+def test_reports_from_published_tables_match_recomputed(spark, tmp_path):
+    from ribbon.plans import reports
+
+    raw = golden_raw(spark)
+    root = tmp_path / "raw"
+    for name, df in raw.as_dict().items():
+        df.write.parquet(str(root / f"{name}.parquet"))
+    out = str(tmp_path / "models")
+    refresh_all_models(spark, raw, out, pinned())
+    published = GiftModels.from_published(spark, str(root), out, pinned())
+    fresh = GiftModels.from_path(spark, str(root), pinned())
+    for report in (reports.segment_concentration, reports.gmv_daily_by_segment, reports.ltv_cohort_summary):
+        assert normalise(tuple(r) for r in report(published).collect()) == normalise(
+            tuple(r) for r in report(fresh).collect()
+        )
+
+
+def test_command_line_publishes_a_job(spark, tmp_path):
+    from ribbon.__main__ import main
+
+    raw = golden_raw(spark)
+    root = tmp_path / "raw"
+    for name, df in raw.as_dict().items():
+        df.write.parquet(str(root / f"{name}.parquet"))
+    out = str(tmp_path / "tables")
+    assert main(["build_gmv_daily", "--root", str(root), "--out", out, "--as-of", "2026-01-05"]) == 0
+    written = TableStore(spark, out).read("build_gmv_daily")
+    assert written.count() == 3

@@ -2,7 +2,9 @@
 
 A table lives under ``<root>/<table>/``; every write goes to a new version
 folder ``<stamp>_<run_id>_<attempt>`` and is visible only once Spark's
-commit has written its ``_SUCCESS`` marker.  Readers take the newest
+commit has finished and an empty marker named after the version has been
+created in ``<root>/<table>/_complete/``.  One listing of that folder finds
+every complete version, however many there are.  Readers take the newest
 complete version, so a reader sees either the old table or the new one,
 never a mix, and a job stopped part-way leaves the published table as it
 was.  Nothing is ever deleted: old versions stay until an operator's
@@ -19,7 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
+COMPLETE_DIR = "_complete"
 
 
 class TableStore:
@@ -33,15 +35,15 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return bool(fs.exists(p))
-
-    def _children(self, path: str) -> list[str]:
+    def _names(self, path: str) -> list[str]:
         fs, p = self._fs_path(path)
         if not fs.exists(p):
             return []
-        return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+        return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+    def _mark_complete(self, table: str, version: str) -> None:
+        fs, p = self._fs_path(f"{self.table_path(table)}/{COMPLETE_DIR}/{version}")
+        fs.create(p, True).close()
 
     # versions
     def table_path(self, table: str) -> str:
@@ -49,8 +51,7 @@ class TableStore:
 
     def versions(self, table: str) -> list[str]:
         """Complete versions of a table, oldest first."""
-        base = self.table_path(table)
-        return [v for v in self._children(base) if self._exists(f"{base}/{v}/{SUCCESS_MARKER}")]
+        return self._names(f"{self.table_path(table)}/{COMPLETE_DIR}")
 
     def current_path(self, table: str) -> str | None:
         done = self.versions(table)
@@ -74,11 +75,13 @@ class TableStore:
         if finished:
             return finished
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-        path = f"{self.table_path(table)}/{stamp}_{_clean(run_id)}_{uuid.uuid4().hex[:8]}"
+        version = f"{stamp}_{_clean(run_id)}_{uuid.uuid4().hex[:8]}"
+        path = f"{self.table_path(table)}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._mark_complete(table, version)
         return path
 
     def read(self, table: str) -> DataFrame:

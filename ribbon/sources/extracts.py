@@ -37,7 +37,9 @@ def read_extract(spark: SparkSession, path: str, table: str, multiline: bool = T
         .option("multiLine", multiline)
         .csv(path)
     )
-    present = {c.strip().lower(): c for c in text.columns}
+    # header names are matched ignoring case, surrounding spaces and a
+    # leading byte-order mark
+    present = {c.lstrip("\ufeff").strip().lower(): c for c in text.columns}
     cols = []
     for name, kind in RAW_COLUMNS[table]:
         source = present.get(name)

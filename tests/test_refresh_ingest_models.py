@@ -49,7 +49,7 @@ def test_ingest_reads_by_header_and_sets_aside_bad_keys(spark, tmp_path):
         "11,y,abc,2025-01-02 00:00:00\n"
         ",z,3,\n"
     )
-    (folder / "companies.csv").write_text("company_id,name\n10,Acme\n11,\n")
+    (folder / "companies.csv").write_text("\ufeffCompany_ID,name\n10,Acme\n11,\n")
     report = {
         r.table_name: (r.rows_read, r.rows_loaded, r.rows_rejected)
         for r in ingest_raw_extracts(

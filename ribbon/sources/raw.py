@@ -96,9 +96,17 @@ class RawTables:
 
 
 def read_raw(spark: SparkSession, root: str, fmt: str = "parquet") -> RawTables:
-    """Read ``<root>/<table>.<fmt>`` for the five raw tables."""
-    frames = {
-        name: conform(spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}.{fmt}"), name)
-        for name in RAW_TABLE_NAMES
-    }
+    """Read ``<root>/<table>.<fmt>`` for the five raw tables.
+
+    ``fmt="csv"`` reads extracts with a header row by column name, with the
+    rules of ``ribbon.sources.extracts`` (keys parsed to longs, other fields
+    kept as text, empty fields NULL).
+    """
+    base = root.rstrip("/")
+    if fmt == "csv":
+        from ribbon.sources.extracts import read_extract
+
+        frames = {name: read_extract(spark, f"{base}/{name}.csv", name).drop("_key_ok") for name in RAW_TABLE_NAMES}
+    else:
+        frames = {name: conform(spark.read.format(fmt).load(f"{base}/{name}.{fmt}"), name) for name in RAW_TABLE_NAMES}
     return RawTables(**frames)

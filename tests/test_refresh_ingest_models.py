@@ -144,3 +144,17 @@ def test_command_line_publishes_a_job(spark, tmp_path):
     assert main(["build_gmv_daily", "--root", str(root), "--out", out, "--as-of", "2026-01-05"]) == 0
     written = TableStore(spark, out).read("build_gmv_daily")
     assert written.count() == 3
+
+
+def test_models_from_csv_extracts_match_parquet(spark, tmp_path):
+    from ribbon.sources.raw import read_raw
+
+    raw = golden_raw(spark)
+    for name, df in raw.as_dict().items():
+        df.write.option("header", True).csv(str(tmp_path / f"{name}.csv"))
+    from_csv = GiftModels(read_raw(spark, str(tmp_path), fmt="csv"), pinned())
+    direct = GiftModels(raw, pinned())
+    for table in ("fct_gmv_daily", "fct_sender_ltv", "int_sender_segment"):
+        assert normalise(tuple(r) for r in from_csv.table(table).collect()) == normalise(
+            tuple(r) for r in direct.table(table).collect()
+        )

@@ -90,11 +90,21 @@ def dq_weekly_monitors(m: GiftModels) -> DataFrame:
 
 def weekly_alerts(monitors: DataFrame) -> DataFrame:
     """Alert rows: weeks whose anomaly count grew over the previous week."""
-    return monitors.where(F.col("anomalous_change") > 0).withColumn(
-        "alert", F.format_string("anomalous gifts up by %d in week of %s", F.col("anomalous_change"), F.col("week_start").cast("string"))
+    return monitors.where(F.col("anomalous_change") > 0).select(
+        "week_start",
+        "anomalous",
+        "anomalous_change",
+        F.format_string(
+            "anomalous gifts up by %d in week of %s", F.col("anomalous_change"), F.col("week_start").cast("string")
+        ).alias("alert"),
     )
 
 
+def dq_weekly_alerts(m: GiftModels) -> DataFrame:
+    """Weeks whose count of anomalous gifts grew over the previous week."""
+    return weekly_alerts(dq_weekly_monitors(m))
+
+
 def source_profile(m: GiftModels) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values of every raw column.
 
@@ -319,3 +329,7 @@ def _source_profile_sql() -> str:
 
 
 SOURCE_PROFILE_SQL = _source_profile_sql()
+
+DQ_WEEKLY_ALERTS_SQL = f"""SELECT week_start, anomalous, anomalous_change,
+       format('anomalous gifts up by {{}} in week of {{}}', anomalous_change, CAST(week_start AS VARCHAR)) AS alert
+FROM ({DQ_WEEKLY_MONITORS_SQL}) WHERE anomalous_change > 0"""

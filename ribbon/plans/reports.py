@@ -390,12 +390,10 @@ def open_to_accept_timing(m: GiftModels) -> DataFrame:
         "company_id", F.timestamp_diff("MICROSECOND", F.col("opened_at"), F.col("accepted_at")).alias("gap_us")
     )
     with_seg = marts.with_segment(gaps, m.int_sender_segment)
-    stats = with_seg.groupBy("sender_segment").agg(
-        F.count(F.lit(1)).alias("gifts"), F.sum(F.col("gap_us").cast("decimal(38,0)")).alias("_sum_us")
+    joined = rank_select(
+        with_seg, ["sender_segment"], "gap_us", {"_p50": Fraction(1, 2), "_p90": Fraction(9, 10)}, "gifts", "_sum_us"
     )
-    percentiles = rank_select(with_seg, ["sender_segment"], "gap_us", {"_p50": Fraction(1, 2), "_p90": Fraction(9, 10)})
     hour = 3_600_000_000
-    joined = _null_safe_join(stats, percentiles, ["sender_segment"], "left")
     return joined.select(
         "sender_segment",
         "gifts",
@@ -925,3 +923,72 @@ def _refresh_sql() -> str:
 
 
 REFRESH_ALL_MODELS_SQL = _refresh_sql()
+
+
+STAGE_TRANSITIONS = (
+    ("sent_to_opened", "sent_at", "opened_at"),
+    ("opened_to_accepted", "opened_at", "accepted_at"),
+    ("accepted_to_shipped", "accepted_at", "shipped_at"),
+    ("shipped_to_delivered", "shipped_at", "delivered_at"),
+)
+
+
+def stage_gap_percentiles(m: GiftModels) -> DataFrame:
+    """Hours between consecutive lifecycle stages, per segment and transition.
+
+    Non-anomalous enriched gifts; a transition counts when both of its
+    times are present and neither is the snapshot instant (a censored time
+    is not when the stage happened).  p50 and p90 are observed gaps (the
+    smallest with at least that share at or below it), found by distributed
+    rank selection; the mean is exact.  Hours are rounded half away from
+    zero to 2 places.
+    """
+    snapshot = F.lit(m.config.snapshot_ts).cast("timestamp_ntz")
+    e = m.int_gifts_enriched.where(~F.col("has_lifecycle_anomaly"))
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("transition"),
+                    F.when(
+                        F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) != snapshot) & (F.col(end) != snapshot),
+                        F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)),
+                    ).alias("gap_us"),
+                )
+                for name, start, end in STAGE_TRANSITIONS
+            ]
+        )
+    )
+    gaps = e.select("company_id", pairs.alias("p")).select("company_id", "p.transition", "p.gap_us").where(
+        F.col("gap_us").isNotNull()
+    )
+    with_seg = marts.with_segment(gaps, m.int_sender_segment)
+    keys = ["sender_segment", "transition"]
+    joined = rank_select(with_seg, keys, "gap_us", {"_p50": Fraction(1, 2), "_p90": Fraction(9, 10)}, "gifts", "_sum_us")
+    hour = 3_600_000_000
+    return joined.select(
+        *keys,
+        "gifts",
+        round_ratio("_p50", F.lit(1), 2, scale=hour).alias("p50_hours"),
+        round_ratio("_p90", F.lit(1), 2, scale=hour).alias("p90_hours"),
+        round_ratio("_sum_us", "gifts", 2, scale=hour).alias("mean_hours"),
+    )
+
+
+STAGE_GAP_PERCENTILES_SQL = _sql(
+    f"""g AS (
+  SELECT s.sender_segment, t.transition, t.us FROM int_gifts_enriched e LEFT JOIN seg s ON e.company_id = s.company_id,
+  LATERAL (SELECT * FROM (VALUES
+     ('sent_to_opened', e.sent_at, e.opened_at), ('opened_to_accepted', e.opened_at, e.accepted_at),
+     ('accepted_to_shipped', e.accepted_at, e.shipped_at), ('shipped_to_delivered', e.shipped_at, e.delivered_at)) v(transition, a, b)
+   WHERE a IS NOT NULL AND b IS NOT NULL AND a <> TIMESTAMP '2025-12-31 23:59:59' AND b <> TIMESTAMP '2025-12-31 23:59:59') x,
+  LATERAL (SELECT x.transition, epoch_us(x.b) - epoch_us(x.a) AS us) t
+  WHERE NOT e.has_lifecycle_anomaly),
+r AS (SELECT *, row_number() OVER (PARTITION BY sender_segment, transition ORDER BY us) AS rn,
+             count(*) OVER (PARTITION BY sender_segment, transition) AS k FROM g),
+q AS (SELECT sender_segment, transition, count(*) AS n, sum(us) AS total,
+             max(us) FILTER (WHERE rn = (k + 1) // 2) AS p50, max(us) FILTER (WHERE rn = (9 * k + 9) // 10) AS p90
+      FROM r GROUP BY ALL)
+SELECT sender_segment, transition, n AS gifts, {_r('p50', '1', 2, 3600000000)} AS p50_hours,
+       {_r('p90', '1', 2, 3600000000)} AS p90_hours, {_r('total', 'n', 2, 3600000000)} AS mean_hours FROM q"""
+)

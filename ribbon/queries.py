@@ -112,11 +112,13 @@ q4_readiness_pacing = _report(reports.q4_readiness_pacing)
 company_health = _report(reports.company_health)
 metrics_daily_rolling = _report(reports.metrics_daily_rolling)
 segment_drift_monthly = _report(reports.segment_drift_monthly)
+stage_gap_percentiles = _report(reports.stage_gap_percentiles)
 
 anomaly_breakdown = _report(quality.anomaly_breakdown)
 censoring_breakdown = _report(quality.censoring_breakdown)
 amount_consistency = _report(quality.amount_consistency)
 dq_weekly_monitors = _report(quality.dq_weekly_monitors)
+dq_weekly_alerts = _report(quality.dq_weekly_alerts)
 source_profile = _report(quality.source_profile)
 duplicate_key_report = _report(quality.duplicate_key_report)
 orphaned_references = _report(quality.orphaned_references)

@@ -22,6 +22,7 @@ from ribbon.plans.upsert import read_current_gifts as read_merged_gifts
 from ribbon.plans.upsert import upsert_current_gifts
 from ribbon.session import tune
 from ribbon.sources.raw import RAW_COLUMNS, raw_schema
+from ribbon.sources.store import TableStore
 from ribbon.streaming.sink import BatchFolders
 
 # The per-gift state function runs in Python workers; shipping it by value
@@ -83,6 +84,7 @@ def read_current_gifts(spark: SparkSession, out_root: str) -> DataFrame:
 
 GMV_STATE = "loaded_at timestamp_ntz, accepted_date date, amount long, counted boolean"
 GMV_DELTA = "accepted_date date, d_gifts long, d_cents long, d_amounts long"
+GMV_DAILY = "gmv_by_accepted_day"
 
 
 def _newest_version(key, batches, state):
@@ -116,12 +118,15 @@ def gmv_by_accepted_day_stream(
     State per gift (its newest ``loaded_at`` and what it contributed) lives
     in Spark's state store.  When a newer row arrives, the gift's old
     contribution is retracted and the new one added; the change rows are
-    summed per date and written once per micro-batch.  Parsing and the
+    summed per date and written once per micro-batch, and the daily table
+    is republished as the previous version plus those changes.  A replayed
+    batch whose daily version is complete is skipped.  Parsing and the
     accepted / anomaly tests run as built-in expressions before the state
     step, which only compares versions.
     """
     tune(spark)
     sink = BatchFolders(spark, out_root, "gmv_day_changes")
+    store = TableStore(spark, out_root)
     accepted_at = text_time("accepted_at")
     opened_at = text_time("opened_at")
     counted = accepted_at.isNotNull() & ~(opened_at.isNull() | (accepted_at < opened_at))
@@ -137,18 +142,39 @@ def gmv_by_accepted_day_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        version = f"b{batch_id:012d}"
+        if store.completed_in_run(GMV_DAILY, version):
+            return
         per_day = batch.groupBy("accepted_date").agg(
             F.sum("d_gifts").alias("d_gifts"), F.sum("d_cents").alias("d_cents"), F.sum("d_amounts").alias("d_amounts")
         )
         sink.write(per_day, batch_id)
+        # the daily table after this batch: the previous daily table plus
+        # this batch's changes (a few hundred rows, one per date)
+        previous = store.current_path(GMV_DAILY)
+        changes = spark.read.parquet(store.completed_in_run(sink.name, version))
+        if previous:
+            changes = spark.read.schema(GMV_DELTA).parquet(previous).unionByName(changes)
+        daily = changes.groupBy("accepted_date").agg(
+            F.sum("d_gifts").alias("d_gifts"), F.sum("d_cents").alias("d_cents"), F.sum("d_amounts").alias("d_amounts")
+        )
+        store.write(daily.coalesce(1), GMV_DAILY, version)
 
     return _run(deltas.writeStream.foreachBatch(publish), checkpoint, available_now)
 
 
 def read_gmv_by_accepted_day(spark: SparkSession, out_root: str) -> DataFrame:
-    changes = BatchFolders(spark, out_root, "gmv_day_changes").read(GMV_DELTA)
-    totals = changes.groupBy("accepted_date").agg(
-        F.sum("d_gifts").alias("gifts_accepted"), F.sum("d_cents").alias("cents"), F.sum("d_amounts").alias("amounts")
+    """The daily GMV table as of the last completed micro-batch."""
+    path = TableStore(spark, out_root).current_path(GMV_DAILY)
+    if path is None:
+        totals = spark.createDataFrame([], GMV_DELTA)
+    else:
+        totals = spark.read.schema(GMV_DELTA).parquet(path)
+    totals = totals.select(
+        "accepted_date",
+        F.col("d_gifts").alias("gifts_accepted"),
+        F.col("d_cents").alias("cents"),
+        F.col("d_amounts").alias("amounts"),
     )
     return totals.where(F.col("gifts_accepted") > 0).select(
         "accepted_date",

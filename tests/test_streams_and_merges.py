@@ -111,3 +111,19 @@ def test_load_quality_stream_matches_batch(spark, tiny, tmp_path):
             (hour.to_pydatetime(), rows, sum(k in bad for k in keys), repeats, sum(k in late for k in keys))
         )
     assert got == normalise(expected)
+
+
+def test_gmv_stream_resumes_with_its_state(spark, tiny, tmp_path):
+    gifts = tiny.raw.gifts
+    cut = F.lit("2025-10-01").cast("timestamp_ntz")
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _land(gifts.where(F.col("loaded_at") < cut), landing, 3)
+    streams.gmv_by_accepted_day_stream(spark, landing, out, ck, files_per_trigger=1)
+    # later rows, including newer versions of gifts already counted, land after a stop
+    _land(gifts.where(F.col("loaded_at") >= cut), landing, 2)
+    streams.gmv_by_accepted_day_stream(spark, landing, out, ck, files_per_trigger=1)
+    g = tiny.stg_gifts.where(F.col("was_accepted") & ~F.col("has_lifecycle_anomaly"))
+    batch = g.groupBy(F.to_date("accepted_at").alias("accepted_date")).agg(
+        F.count(F.lit(1)).alias("gifts_accepted"), F.sum("final_amount_cents").alias("gmv_cents")
+    )
+    assert _rows(streams.read_gmv_by_accepted_day(spark, out)) == _rows(batch)

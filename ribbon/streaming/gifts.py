@@ -186,6 +186,7 @@ def read_gmv_by_accepted_day(spark: SparkSession, out_root: str) -> DataFrame:
 # ------------------------------------------------------------ load quality
 
 LOAD_COUNTS = "load_hour timestamp_ntz, rows long, bad_rows long, late_rows long, new_distinct long"
+LOAD_QUALITY = "load_quality_by_hour"
 LATE_AFTER_SECONDS = 3 * 24 * 3600
 
 
@@ -205,6 +206,7 @@ def load_quality_stream(
     """
     tune(spark)
     counts_sink = BatchFolders(spark, out_root, "load_hour_counts")
+    store = TableStore(spark, out_root)
     stages = ["sent_at", "opened_at", "accepted_at", "shipped_at", "delivered_at"]
     latest_event = F.greatest(*[text_time(s) for s in stages])
     late = F.timestamp_diff("MICROSECOND", latest_event, F.col("loaded_at").cast("timestamp_ntz")) > F.lit(
@@ -215,6 +217,9 @@ def load_quality_stream(
     seen = BatchFolders(spark, out_root, "seen_rows")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        version = f"b{batch_id:012d}"
+        if store.completed_in_run(LOAD_QUALITY, version):
+            return
         hour = F.date_trunc("hour", F.col("loaded_at")).cast("timestamp_ntz")
         rows = batch.withColumn("load_hour", hour)
         distinct = rows.select(*GIFT_COLUMNS, "load_hour").distinct()
@@ -234,28 +239,40 @@ def load_quality_stream(
         fresh = new_rows.groupBy("load_hour").agg(F.count(F.lit(1)).alias("new_distinct"))
         counts_sink.write(per_hour.join(fresh, "load_hour", "left").fillna(0, ["new_distinct"]), batch_id)
         new_rows.unpersist()
+        # the per-hour table after this batch: previous version plus this batch
+        counts = spark.read.schema(LOAD_COUNTS).parquet(store.completed_in_run(counts_sink.name, version))
+        previous = store.current_path(LOAD_QUALITY)
+        if previous:
+            counts = spark.read.schema(LOAD_COUNTS).parquet(previous).unionByName(counts)
+        totals = counts.groupBy("load_hour").agg(
+            *[F.sum(c).cast("long").alias(c) for c in ("rows", "bad_rows", "late_rows", "new_distinct")]
+        )
+        store.write(totals.coalesce(1), LOAD_QUALITY, version)
 
     stream = read_gift_stream(spark, landing, files_per_trigger)
     return _run(stream.writeStream.foreachBatch(publish), checkpoint, available_now)
 
 
 def read_load_quality(spark: SparkSession, out_root: str) -> DataFrame:
-    counts = BatchFolders(spark, out_root, "load_hour_counts").read(LOAD_COUNTS)
-    totals = counts.groupBy("load_hour").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("bad_rows").alias("bad_rows"),
-        F.sum("new_distinct").alias("distinct_rows"),
-        F.sum("late_rows").alias("late_rows"),
-    )
+    """The per-hour load quality table as of the last completed micro-batch."""
+    path = TableStore(spark, out_root).current_path(LOAD_QUALITY)
+    totals = spark.read.schema(LOAD_COUNTS).parquet(path) if path else spark.createDataFrame([], LOAD_COUNTS)
     return totals.select(
         "load_hour",
         F.col("rows").cast("long"),
         F.col("bad_rows").cast("long"),
-        (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeat_rows"),
+        (F.col("rows") - F.col("new_distinct")).cast("long").alias("repeat_rows"),
         F.col("late_rows").cast("long"),
     )
 
 
 def load_quality_alerts(load_quality: DataFrame, share: float = 0.01) -> DataFrame:
-    """Hours whose failing rows exceed ``share`` of the hour's rows."""
-    return load_quality.where(F.col("bad_rows") > F.col("rows") * F.lit(share))
+    """Hours whose failing rows exceed ``share`` of the hour's rows, with a message."""
+    return load_quality.where(F.col("bad_rows") > F.col("rows") * F.lit(share)).select(
+        "load_hour",
+        "rows",
+        "bad_rows",
+        F.format_string(
+            "%d of %d rows loaded at %s failed validation", F.col("bad_rows"), F.col("rows"), F.col("load_hour").cast("string")
+        ).alias("alert"),
+    )

@@ -11,6 +11,7 @@ most the current table, never a recomputation from the raw extracts.  One
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ribbon.config import RunConfig
 from ribbon.plans import enrich, marts, segments, staging
@@ -34,9 +35,12 @@ def refresh_all_models(
     store = TableStore(spark, out_root)
     written: dict[str, str] = {}
 
+    schemas = {}
+
     def publish(name: str, df: DataFrame) -> DataFrame:
         written[name] = store.write(df, name, run_id)
-        return spark.read.parquet(written[name])
+        schemas[name] = df.schema
+        return spark.read.schema(df.schema).parquet(written[name])
 
     companies = publish("stg_companies", staging.stage_companies(raw.companies))
     users = publish("stg_users", staging.stage_users(raw.users))
@@ -52,5 +56,15 @@ def refresh_all_models(
         "fct_sender_ltv",
         marts.sender_ltv(with_first, seg, marts.sender_attributes(users, companies), config),
     )
-    counts = [(name, spark.read.parquet(written[name]).count()) for name in MODEL_TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+    # one job counts every written table (Parquet footers hold the counts)
+    counts = [
+        spark.read.schema(schemas[name])
+        .parquet(written[name])
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
+        for name in MODEL_TABLES
+    ]
+    result = counts[0]
+    for part in counts[1:]:
+        result = result.unionByName(part)
+    return result

@@ -17,19 +17,22 @@ import datetime as dt
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ribbon import queries
 from ribbon.sources.store import TableStore, new_run_id
 
 
 def jobs() -> dict[str, object]:
-    return {
-        name: fn
-        for name, fn in vars(queries).items()
-        if callable(fn) and not name.startswith("_") and name not in ("models",) and getattr(fn, "__module__", "").startswith("ribbon")
-        and "spark" in inspect.signature(fn).parameters
-    }
+    found = {}
+    for name, fn in vars(queries).items():
+        if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != queries.__name__:
+            continue
+        signature = inspect.signature(fn)
+        returns_frame = signature.return_annotation in ("DataFrame", DataFrame)
+        if list(signature.parameters)[:2] == ["spark", "root"] and returns_frame:
+            found[name] = fn
+    return found
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -105,14 +105,19 @@ def dq_weekly_alerts(m: GiftModels) -> DataFrame:
     return weekly_alerts(dq_weekly_monitors(m))
 
 
-def source_profile(m: GiftModels) -> DataFrame:
+def source_profile(m: GiftModels, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values of every raw column.
 
     Each table is unpivoted to (column, value-as-text) and counted per
     distinct value first, so frequent values collapse map-side before the
     distinct counts are taken.  Text renderings of longs and timestamps are
-    one-to-one, so distinct counts are unchanged by the cast.
+    one-to-one, so distinct counts are unchanged by the cast.  An exact
+    profile shuffles every distinct value once; ``exact=False`` estimates
+    the distinct counts with mergeable sketches (relative error ``rsd``)
+    and shuffles one small row per task and column instead.
     """
+    if not exact:
+        return _sketched_profile(m, rsd)
     parts = []
     for table in RAW_TABLE_NAMES:
         df = getattr(m.raw, table)
@@ -134,6 +139,36 @@ def source_profile(m: GiftModels) -> DataFrame:
     return out
 
 
+def _sketched_profile(m: GiftModels, rsd: float) -> DataFrame:
+    parts = []
+    for table in RAW_TABLE_NAMES:
+        df = getattr(m.raw, table)
+        names = [name for name, _ in RAW_COLUMNS[table]]
+        stats = df.agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count(n).alias(f"_n{i}") for i, n in enumerate(names)],
+            *[F.approx_count_distinct(n, rsd).alias(f"_d{i}") for i, n in enumerate(names)],
+        )
+        cells = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(n).alias("column_name"),
+                        F.col("_rows").alias("row_count"),
+                        (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
+                        F.col(f"_d{i}").cast("long").alias("distinct_count"),
+                    )
+                    for i, n in enumerate(names)
+                ]
+            )
+        )
+        parts.append(stats.select(F.lit(table).alias("table_name"), cells.alias("c")).select("table_name", "c.*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def duplicate_key_report(m: GiftModels) -> DataFrame:
     """Keys occurring in two or more rows of a raw table, with the number of
     rows and of different full-row versions (NULLs equal to each other)."""

@@ -187,3 +187,13 @@ def test_top_recipients_matches_pandas(small):
     expected = [(i + 1, r.r, r.gifts, r.accepted) for i, r in enumerate(counts.itertuples())]
     got = [tuple(r) for r in estimates.top_recipients_by_gifts(small).orderBy("rank").collect()]
     assert got == expected
+
+
+def test_sketched_source_profile_is_close(small):
+    exact = {(r.table_name, r.column_name): r for r in quality.source_profile(small).collect()}
+    sketched = {(r.table_name, r.column_name): r for r in quality.source_profile(small, exact=False).collect()}
+    assert set(exact) == set(sketched)
+    for key, row in exact.items():
+        other = sketched[key]
+        assert (other.row_count, other.null_count) == (row.row_count, row.null_count)
+        assert abs(other.distinct_count - row.distinct_count) <= 0.05 * row.distinct_count

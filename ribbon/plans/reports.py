@@ -60,14 +60,30 @@ def gmv_daily_by_segment(m: GiftModels) -> DataFrame:
     return gmv_by_segment(m, F.to_date("accepted_at"), "accepted_date", with_mean=False)
 
 
+GMV_GRAINS = {"day": "accepted_date", "week": "week_start", "month": "month_start", "quarter": "quarter_start"}
+
+
+def gmv_rollup(m: GiftModels, grain: str) -> DataFrame:
+    """GMV by acceptance ``grain`` (day, week, month or quarter) and segment.
+
+    Weeks start on Monday.  The mean amount is rebuilt from summed cents and
+    counts of non-NULL amounts, never by averaging finer averages.
+    """
+    if grain not in GMV_GRAINS:
+        raise ValueError(f"grain must be one of {sorted(GMV_GRAINS)}")
+    day = F.to_date("accepted_at")
+    bucket = day if grain == "day" else F.date_trunc(grain, day).cast("date")
+    return gmv_by_segment(m, bucket, GMV_GRAINS[grain], with_mean=True)
+
+
 def gmv_weekly_by_segment(m: GiftModels) -> DataFrame:
     """GMV by Monday-start acceptance week and sender segment."""
-    return gmv_by_segment(m, week_start(F.to_date("accepted_at")), "week_start", with_mean=True)
+    return gmv_rollup(m, "week")
 
 
 def gmv_monthly_by_segment(m: GiftModels) -> DataFrame:
     """GMV by acceptance month and sender segment."""
-    return gmv_by_segment(m, month_start(F.to_date("accepted_at")), "month_start", with_mean=True)
+    return gmv_rollup(m, "month")
 
 
 def gmv_category_mix(m: GiftModels) -> DataFrame:

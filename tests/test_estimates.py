@@ -197,3 +197,19 @@ def test_sketched_source_profile_is_close(small):
         other = sketched[key]
         assert (other.row_count, other.null_count) == (row.row_count, row.null_count)
         assert abs(other.distinct_count - row.distinct_count) <= 0.05 * row.distinct_count
+
+
+def test_gmv_rollup_grains_add_up(small):
+    monthly = reports.gmv_rollup(small, "month").toPandas()
+    quarterly = reports.gmv_rollup(small, "quarter").toPandas()
+    daily = reports.gmv_rollup(small, "day").toPandas()
+    for frame in (monthly, quarterly, daily):
+        frame["sender_segment"] = frame["sender_segment"].fillna("-")
+    monthly["quarter"] = monthly["month_start"].map(lambda d: d.replace(month=3 * ((d.month - 1) // 3) + 1, day=1))
+    from_months = monthly.groupby(["quarter", "sender_segment"])[["gifts_accepted", "gmv_cents"]].sum()
+    direct = quarterly.set_index(["quarter_start", "sender_segment"])[["gifts_accepted", "gmv_cents"]]
+    direct.index.names = ["quarter", "sender_segment"]
+    assert from_months.sort_index().equals(direct.sort_index().astype(from_months.dtypes.to_dict()))
+    assert daily["gmv_cents"].sum() == monthly["gmv_cents"].sum()
+    with pytest.raises(ValueError):
+        reports.gmv_rollup(small, "fortnight")

@@ -1,11 +1,8 @@
 """Reusable DataFrame operators that Spark does not offer as one call."""
 
-from ribbon.operators.latest import latest_per_key
-from ribbon.operators.quantiles import rank_quantile
-
-__all__ = ["latest_per_key", "rank_quantile"]
-
 from ribbon.operators.components import connected_components
+from ribbon.operators.latest import latest_per_key
+from ribbon.operators.quantiles import rank_quantile, rank_select
 from ribbon.operators.sampling import stratified_sample
 
-__all__ += ["connected_components", "stratified_sample"]
+__all__ = ["connected_components", "latest_per_key", "rank_quantile", "rank_select", "stratified_sample"]

@@ -104,6 +104,25 @@ def gmv_category_mix(m: GiftModels) -> DataFrame:
     )
 
 
+def gmv_category_monthly(m: GiftModels) -> DataFrame:
+    """GMV by acceptance month and product category, with each category's
+    share of that month's GMV, to follow the category mix through the year."""
+    per = (
+        marts.gmv_rows(m.int_gifts_enriched)
+        .groupBy(month_start("accepted_date").alias("month_start"), "category")
+        .agg(F.count(F.lit(1)).alias("gifts_accepted"), F.sum("final_amount_cents").alias("gmv_cents"))
+    )
+    month = Window.partitionBy("month_start")
+    return per.select(
+        "month_start",
+        "category",
+        "gifts_accepted",
+        "gmv_cents",
+        usd("gmv_cents").alias("gmv_usd"),
+        round_ratio(F.col("gmv_cents"), F.sum("gmv_cents").over(month), 4).alias("month_share"),
+    )
+
+
 def brand_gmv_ranking(m: GiftModels, top: int = 20) -> DataFrame:
     """The ``top`` brands by GMV (ties by brand name in code-point order)."""
     per_brand = (
@@ -1008,3 +1027,12 @@ q AS (SELECT sender_segment, transition, count(*) AS n, sum(us) AS total,
 SELECT sender_segment, transition, n AS gifts, {_r('p50', '1', 2, 3600000000)} AS p50_hours,
        {_r('p90', '1', 2, 3600000000)} AS p90_hours, {_r('total', 'n', 2, 3600000000)} AS mean_hours FROM q"""
 )
+
+GMV_CATEGORY_MONTHLY_SQL = _sql(
+    f"""c AS (SELECT CAST(date_trunc('month', accepted_date) AS DATE) AS month_start, category, count(*) AS gifts_accepted,
+             sum(final_amount_cents) AS gmv_cents FROM gmv_rows GROUP BY ALL),
+t AS (SELECT month_start, sum(gmv_cents) AS total FROM c GROUP BY 1)
+SELECT c.month_start, c.category, c.gifts_accepted, CAST(c.gmv_cents AS BIGINT) AS gmv_cents,
+       CAST(c.gmv_cents AS DOUBLE) / 100 AS gmv_usd, {_r('c.gmv_cents', 't.total', 4)} AS month_share
+FROM c JOIN t ON c.month_start = t.month_start"""
+)

@@ -90,6 +90,7 @@ gmv_daily_by_segment = _report(reports.gmv_daily_by_segment)
 gmv_weekly_by_segment = _report(reports.gmv_weekly_by_segment)
 gmv_monthly_by_segment = _report(reports.gmv_monthly_by_segment)
 gmv_category_mix = _report(reports.gmv_category_mix)
+gmv_category_monthly = _report(reports.gmv_category_monthly)
 brand_gmv_ranking = _report(reports.brand_gmv_ranking)
 swap_rate_by_category = _report(reports.swap_rate_by_category)
 censored_gmv_impact = _report(reports.censored_gmv_impact)

@@ -22,6 +22,7 @@ from ribbon.functions.numeric import round_ratio, usd
 from ribbon.operators.quantiles import rank_quantile, rank_select
 from ribbon.plans import marts
 from ribbon.plans.build import GiftModels
+from ribbon.session import checkpoint_root
 from ribbon.plans.segments import batch_counts, is_mature, matured_clean, segments_from_batch_counts
 
 SEGMENT_NAMES = ("mass_outreach", "targeted")
@@ -443,12 +444,15 @@ def open_to_accept_timing(m: GiftModels) -> DataFrame:
 
 def ltv_cohort_summary(m: GiftModels) -> DataFrame:
     """Median and mean sender LTV by segment and first-activity month."""
+    # one row per sender, checkpointed so the totals and the median both
+    # read it instead of each recomputing sender lifetime value
+    checkpoint_root(m.raw.gifts.sparkSession)
     ltv = m.fct_sender_ltv.select(
         "sender_segment",
         month_start(F.to_date("first_active_at")).alias("cohort_month"),
         F.round(F.col("gmv_lifetime_usd") * 100).cast("long").alias("ltv_cents"),
         F.round(F.col("gmv_first_180d_usd") * 100).cast("long").alias("first_cents"),
-    )
+    ).checkpoint()
     keys = ["sender_segment", "cohort_month"]
     stats = ltv.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("senders"),

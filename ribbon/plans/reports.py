@@ -574,26 +574,37 @@ def metrics_daily_rolling(
     7- and 28-day trailing mean GMV over the spine days."""
     e = m.int_gifts_enriched
     seg = m.int_sender_segment
-
-    def in_span(c: Column) -> Column:
-        return c.between(F.lit(start), F.lit(end))
-
-    gmv = marts.gmv_partials(e, ["accepted_date"]).where(in_span(F.col("accepted_date")))
-    gmv = (
-        marts.with_segment(gmv, seg)
-        .groupBy(F.col("accepted_date").alias("day"), "sender_segment")
-        .agg(F.sum("gmv_cents").alias("gmv_cents"))
+    # each gift becomes two dated events, its send and (when it counts
+    # toward GMV) its acceptance, so one aggregation serves both measures
+    counts_gmv = F.col("was_accepted") & ~F.col("has_lifecycle_anomaly")
+    events = F.explode(
+        F.array(
+            F.struct(
+                F.to_date("sent_at").alias("day"), F.lit(1).alias("sent"), F.lit(None).cast("long").alias("cents")
+            ),
+            F.struct(
+                F.when(counts_gmv, F.to_date("accepted_at")).alias("day"),
+                F.lit(0).alias("sent"),
+                F.col("final_amount_cents").alias("cents"),
+            ),
+        )
+    )
+    dated = (
+        e.select("company_id", "sender_user_id", events.alias("ev"))
+        .select("company_id", "sender_user_id", "ev.*")
+        .where(F.col("day").between(F.lit(start), F.lit(end)))
     )
-    sent = (
-        e.withColumn("day", F.to_date("sent_at"))
-        .where(in_span(F.col("day")))
-        .groupBy("day", "company_id", "sender_user_id")
-        .agg(F.count(F.lit(1)).alias("gifts"))
+    per_sender = dated.groupBy("day", "company_id", "sender_user_id").agg(
+        F.sum("cents").alias("cents"), F.sum("sent").alias("sent")
     )
-    sent = (
-        marts.with_segment(sent, seg)
+    measures = (
+        marts.with_segment(per_sender, seg)
         .groupBy("day", "sender_segment")
-        .agg(F.sum("gifts").alias("gifts_sent"), F.count_distinct("sender_user_id").alias("active_senders"))
+        .agg(
+            F.sum("cents").alias("gmv_cents"),
+            F.sum("sent").alias("gifts_sent"),
+            F.count_distinct(F.when(F.col("sent") > 0, F.col("sender_user_id"))).alias("active_senders"),
+        )
     )
     segments = F.array(*[F.lit(s) for s in SEGMENT_NAMES], F.lit(None).cast("string"))
     spine = (
@@ -601,7 +612,7 @@ def metrics_daily_rolling(
         .select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
         .select("day", F.explode(segments).alias("sender_segment"))
     )
-    daily = _null_safe_join(_null_safe_join(spine, gmv, ["day", "sender_segment"], "left"), sent, ["day", "sender_segment"], "left")
+    daily = _null_safe_join(spine, measures, ["day", "sender_segment"], "left")
     daily = daily.select(
         "day",
         "sender_segment",

@@ -46,15 +46,22 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
     """At most ``per_label`` keys of each label value, the same ones on every run.
 
-    Spark keeps the best rows of each label per task before the shuffle, so a
-    label that nearly all rows have costs no more than a rare one.
+    Labels are counted first (a classifier has few of them), so that a row
+    can be passed over by its hash alone.  Only about ``per_label`` rows of a
+    label then reach the task that ranks them, however common it is.
     """
-    ranked = Window.partitionBy(label).orderBy(F.xxhash64(F.col(key)), F.col(key))
+    usable = rows.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, label)
+    counted = usable.groupBy(label).count().collect()
+    if not counted:
+        return usable
+    share = F.create_map(*(F.lit(x) for value, n in counted for x in (value, min(1.0, (per_label + 5 * per_label**0.5) / n))))
+    spread = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    ranked = Window.partitionBy(label).orderBy("_spread", F.col(key))
     return (
-        rows.where(F.col(key).isNotNull() & F.col(label).isNotNull())
-        .select(key, label)
+        usable.withColumn("_spread", spread)
+        .where(F.col("_spread") <= F.element_at(share, F.col(label)))
         .withColumn("_rank", F.row_number().over(ranked))
         .where(F.col("_rank") <= per_label)
-        .drop("_rank")
+        .drop("_rank", "_spread")
         .dropDuplicates([key])
     )

@@ -56,7 +56,8 @@ def incidence(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
         rows.append(row[at])
         grams.append(joined)
     row = np.concatenate(rows).astype(np.uint64)
-    packed = np.unique(row << np.uint64(BITS) | np.concatenate(grams) >> np.uint64(64 - BITS))
+    packed = np.sort(row << np.uint64(BITS) | np.concatenate(grams) >> np.uint64(64 - BITS))
+    packed = packed[np.concatenate([[True], packed[1:] != packed[:-1]])[: len(packed)]]
     return (packed >> np.uint64(BITS)).astype(np.int64), packed & np.uint64((1 << BITS) - 1)
 
 
@@ -72,7 +73,9 @@ def common_ngrams(documents: DataFrame, width: int) -> tuple[Lookup, np.ndarray]
     def cut(batches):
         for batch in batches:
             found = [g[g < COUNTED] for t in chunks(batch.column("text")) for g in [incidence(t, width)[1]]]
-            grams, number = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, int))
+            ordered = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]))
+            first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
+            grams, number = ordered[first], np.diff(np.append(first, len(ordered)))
             block = (grams // block_width).astype(np.int64)
             blocks, first = np.unique(block, return_index=True)
             ends = [*first[1:], len(grams)]

@@ -848,25 +848,6 @@ SELECT sender_segment, n AS gifts, {_r('p50', '1', 2, 3600000000)} AS p50_gap_ho
        {_r('p90', '1', 2, 3600000000)} AS p90_gap_hours, {_r('total', 'n', 2, 3600000000)} AS mean_gap_hours FROM q"""
 )
 
-LTV_COHORT_SUMMARY_SQL = marts.FCT_SENDER_LTV_SQL.replace(
-    "SELECT f.sender_user_id, f.company_id", ", ltv AS (SELECT f.sender_user_id, f.company_id", 1
-) + f""")
-, l AS (SELECT sender_segment, CAST(date_trunc('month', CAST(first_active_at AS DATE)) AS DATE) AS cohort_month,
-             CAST(round(gmv_lifetime_usd * 100) AS BIGINT) AS c, CAST(round(gmv_first_180d_usd * 100) AS BIGINT) AS w
-      FROM ltv),
-r AS (SELECT *, row_number() OVER (PARTITION BY sender_segment, cohort_month ORDER BY c) AS rn,
-             count(*) OVER (PARTITION BY sender_segment, cohort_month) AS k FROM l)
-SELECT sender_segment, cohort_month, count(*) AS senders,
-       CAST(max(c) FILTER (WHERE rn = (k + 1) // 2) AS DOUBLE) / 100 AS median_ltv_usd,
-       {_r('sum(c)', 'count(*)', 2, 100)} AS mean_ltv_usd, count(w) AS mature_senders,
-       {_r('sum(w)', 'count(w)', 2, 100)} AS mean_first_180d_usd
-FROM r GROUP BY ALL"""
-
-NEVER_CONVERTED_SENDERS_SQL = marts.FCT_SENDER_LTV_SQL.replace(
-    "SELECT f.sender_user_id, f.company_id", ", ltv AS (SELECT f.sender_user_id, f.company_id", 1
-) + """)
-SELECT sender_user_id, gifts_sent, first_active_at, sender_segment FROM ltv WHERE gifts_accepted = 0"""
-
 SIGNUP_AFTER_FIRST_BATCH_SQL = _sql(
     """fb AS (SELECT sender_user_id, min(batch_created_at) AS first_batch_at FROM stg_gift_batches GROUP BY 1),
 su AS (SELECT user_id, min(user_created_at) AS signup_at FROM stg_users GROUP BY 1)
@@ -965,7 +946,7 @@ def _refresh_sql() -> str:
         ("int_sender_segment", segments.INT_SENDER_SEGMENT_SQL),
         ("fct_gmv_daily", marts.FCT_GMV_DAILY_SQL),
         ("fct_acceptance_rate", marts.FCT_ACCEPTANCE_RATE_SQL),
-        ("fct_sender_ltv", marts.FCT_SENDER_LTV_SQL),
+        ("fct_sender_ltv", f"SELECT DISTINCT sender_user_id FROM ({enrich.INT_GIFTS_ENRICHED_SQL})"),
     ]
     return "\nUNION ALL ".join(
         f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in tables

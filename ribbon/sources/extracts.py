@@ -35,6 +35,7 @@ def read_extract(spark: SparkSession, path: str, table: str, multiline: bool = T
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .option("multiLine", multiline)
+        .option("escape", '"')  # a quote in a quoted field is doubled; a backslash is a plain character
         .csv(path)
     )
     # header names are matched ignoring case, surrounding spaces and a

@@ -158,3 +158,12 @@ def test_models_from_csv_extracts_match_parquet(spark, tmp_path):
         assert normalise(tuple(r) for r in from_csv.table(table).collect()) == normalise(
             tuple(r) for r in direct.table(table).collect()
         )
+
+
+def test_quotes_and_backslashes_in_extracts(spark, tmp_path):
+    from ribbon.sources.extracts import read_extract
+
+    file = tmp_path / "companies.csv"
+    file.write_text('company_id,name,industry\n1,"Say ""hi"", Ltd",media\n2,"ends in \\",retail\n3,plain,"a\nb"\n')
+    rows = read_extract(spark, str(file), "companies").orderBy("company_id").collect()
+    assert [(r.company_id, r.name, r.industry) for r in rows] == [(1, 'Say "hi", Ltd', "media"), (2, "ends in \\", "retail"), (3, "plain", "a\nb")]

@@ -1,7 +1,7 @@
 """Shuffled training shards by a two-pass external shuffle.
 
 The first pass scatters whole rows over buckets that fit in a task's memory,
-by seeded hashes of their ids alone.  The second puts each bucket in a random
+by seeded hashes of their ids and texts.  The second puts each bucket in a random
 order (Fisher-Yates) and writes it.  A shard is a run of buckets, so its size
 is not limited by any task's memory.
 
@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ribbon.llm.common import read
 from ribbon.session import scratch_path
@@ -50,10 +51,11 @@ def shuffled(rows: DataFrame, path: str, key: str = "doc_id", shards: int = SHAR
     total = rows.agg(F.coalesce(F.sum(size_of("text")), F.lit(0))).first()[0]
     buckets = max(1, -(-total // (shards * bucket_bytes)))
     # The bucket's hash has a seed of its own: it must not follow the shard's.
+    # It takes in the text, so that an id which many rows share fills no bucket.
     placed = rows.withColumns(
         {
             "_shard": shard_of(key, shards, seed),
-            "_bucket": F.pmod(F.xxhash64(F.col(key), F.lit(seed), F.lit("bucket")), F.lit(buckets)).cast("int"),
+            "_bucket": F.pmod(F.xxhash64(F.col(key), F.col("text"), F.lit(seed), F.lit("bucket")), F.lit(buckets)).cast("int"),
             "_tie": F.xxhash64("text"),
         }
     )
@@ -83,15 +85,17 @@ def shuffled(rows: DataFrame, path: str, key: str = "doc_id", shards: int = SHAR
             yield from emit()
 
     schema = placed.withColumn("_place", F.lit(0).cast("long")).schema
+    folders = ["_shard", "_bucket"]
+    stored_schema = StructType([f for f in schema if f.name not in ["_tie", *folders]] + [schema[f] for f in folders])
     (
         placed.repartition(shards * buckets, "_shard", "_bucket")
         .sortWithinPartitions("_shard", "_bucket", key, "_tie")
         .mapInArrow(fisher_yates, schema)
         .drop("_tie")
-        .write.partitionBy("_shard", "_bucket")
+        .write.partitionBy(*folders)
         .parquet(path)
     )
-    return spark.read.parquet(path)
+    return spark.read.schema(stored_schema).parquet(path)
 
 
 def slots(written: DataFrame) -> DataFrame:

@@ -12,12 +12,14 @@ Only entries that can reach the similarity are computed:
    shares a column with.  That joins nearly all members of a large group
    without forming its pairs.
 4. Then all remaining entries between rows that are not yet joined are
-   computed.  No link between two groups can be missed.
+   computed, but for those that the rows' signatures rule out: the number of
+   bits in which two signatures differ is never above the number of n-grams
+   that only one of the rows has.  No link between two groups can be missed.
 
 Words are separated by ASCII white space and A-Z count as a-z.  A text with
 fewer words than an n-gram is one n-gram; null texts and texts without words
 have none and are linked with nothing.  Repeated rows are linked.  N-grams are
-compared by 48-bit hashes, sets by 60-bit ones.
+compared by 48-bit hashes, sets by 57-bit ones.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ BITS = 48
 COUNTED = 1 << (BITS - 2)  # n-grams whose hash is below this are counted, and come first in the order
 COMMON = 4  # n-grams in fewer than 2 ** COMMON texts count as rare
 TABLE = 1_000_000  # most entries of the table of common n-grams, 9 bytes each
+SIGNATURE = [f"s{k}" for k in range(8)]  # columns of 64 bits; each bit is the parity of the n-grams that fall on it
 BLOCK = 4_000_000  # counted n-grams per block of columns
 
 
@@ -147,8 +150,8 @@ class Rows:
         np.add.at(total, row, mix(grams + np.uint64(1)))
         rare = np.bincount(row[level == 0], minlength=len(texts))
         counted = np.maximum(np.bincount(row[level < 15], minlength=len(texts)), 1)
-        share = np.minimum(rare * 8 // counted, 7).astype(np.uint64)
-        ids = share << np.uint64(60) | mix(total + size.astype(np.uint64)) >> np.uint64(4)
+        share = np.minimum(rare * 64 // counted, 63).astype(np.uint64)
+        ids = share << np.uint64(57) | mix(total + size.astype(np.uint64)) >> np.uint64(7)
         return row, level << np.uint64(BITS) | grams, size, ids.view(np.int64)
 
     def sizes(self, documents: DataFrame) -> DataFrame:
@@ -193,7 +196,8 @@ class Rows:
         return documents.select("text").mapInArrow(run, "gram long, id long, n int, place int")
 
     def whole(self, documents: DataFrame) -> DataFrame:
-        """All n-grams of every document as one packed value."""
+        """All n-grams of every document as one packed value, and their signature."""
+        bits = 64 * len(SIGNATURE)
 
         def run(batches):
             for batch in batches:
@@ -201,11 +205,14 @@ class Rows:
                     row, key, size, ids = self.read(texts)
                     grams = key & np.uint64((1 << BITS) - 1)
                     ends = np.cumsum(size)
+                    odd = np.bincount(row * bits + (grams % np.uint64(bits)).astype(np.int64), minlength=bits * len(texts)) & 1
+                    signature = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(texts), len(SIGNATURE))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids), pa.array([packed(grams[b - n : b]) for n, b in zip(size, ends)], pa.binary())], ["id", "grams"]
+                        [pa.array(ids), pa.array([packed(grams[b - n : b]) for n, b in zip(size, ends)], pa.binary()), *(pa.array(s) for s in signature.T.copy())],
+                        ["id", "grams", *SIGNATURE],
                     )
 
-        return documents.select("text").mapInArrow(run, "id long, grams binary")
+        return documents.select("text").mapInArrow(run, f"id long, grams binary, {', '.join(f'{s} long' for s in SIGNATURE)}")
 
 
 def similar(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
@@ -261,12 +268,17 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
 
     # Rows that are not in their column's main group, against all rows of the column in other groups.
     grouped = stored(with_group(with_group(shared, "id", "own"), "hub", "main").select("gram", "id", "n", "place", "own", "main"), "near-grouped")
-    apart = grouped.where(F.col("own") != F.col("main")).select("gram", *(F.col(c).alias(f"_{c}") for c in ("id", "n", "place", "own")))
+    apart = grouped.where(F.col("own") != F.col("main"))
+    signed = grouped.join(apart.select("gram").distinct(), "gram", "left_semi").join(rows.select("id", *SIGNATURE), "id")
+    signed = stored(signed, "near-signed")
+    apart = signed.where(F.col("own") != F.col("main")).select("gram", *(F.col(c).alias(f"_{c}") for c in ("id", "n", "place", "own", *SIGNATURE)))
     reach = F.least(F.col("n") - F.col("place"), F.col("_n") - F.col("_place")).cast("long")
     enough = (100 + percent) * reach >= percent * (F.col("n") + F.col("_n")).cast("long")
+    differ = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"_{s}"))) for s in SIGNATURE), F.lit(0)).cast("long")
+    close = (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("_n")).cast("long")
     rest = (
-        apart.join(grouped, "gram")
-        .where((F.col("own") != F.col("_own")) & comparable(F.col("n"), F.col("_n")) & enough)
+        apart.join(signed, "gram")
+        .where((F.col("own") != F.col("_own")) & comparable(F.col("n"), F.col("_n")) & enough & close)
         .select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"))
         .distinct()
     )

@@ -19,7 +19,30 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+
+
+class Powers:
+    """Powers of a number, computed as far as they are needed.
+
+    Each process computes its own: a task's functions carry the number alone.
+    """
+
+    def __init__(self, base: np.uint64):
+        self.base = base
+        self.values = np.ones(1, np.uint64)
+
+    def __reduce__(self):
+        return Powers, (self.base,)
+
+    def first(self, n: int) -> np.ndarray:
+        if len(self.values) < n:
+            grown = np.full(max(n, CHUNK_BYTES * 2), self.base, np.uint64)
+            grown[0] = 1
+            self.values = np.multiply.accumulate(grown)
+        return self.values[:n]
+
+
+_UP, _DOWN = Powers(_BASE), Powers(_INVERSE)
 
 
 def byte_class(characters: bytes) -> np.ndarray:
@@ -52,14 +75,6 @@ _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
 
 
-def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
-    if len(_powers[kind]) < n:
-        grown = np.full(max(n, CHUNK_BYTES * 2), base, np.uint64)
-        grown[0] = 1
-        _powers[kind] = np.multiply.accumulate(grown)
-    return _powers[kind][:n]
-
-
 @dataclass
 class Texts:
     """UTF-8 bytes of consecutive rows; row i is data[offsets[i]:offsets[i + 1]]."""
@@ -79,12 +94,12 @@ class Texts:
     def prefix_hash(self, fold_case: bool = False) -> np.ndarray:
         """Running sums from which ``span_hash`` gives the hash of any span."""
         values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[self.data]
-        values *= _power("up", _BASE, len(self.data))
+        values *= _UP.first(len(self.data))
         return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
 
 
 def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    down = _power("down", _INVERSE, len(prefix))
+    down = _DOWN.first(len(prefix))
     return mix((prefix[end] - prefix[start]) * down[start])
 
 

@@ -23,6 +23,21 @@ from ribbon import queries
 from ribbon.sources.store import TableStore, new_run_id
 
 
+# Jobs that build a model publish it under the model's name, where readers look for it.
+MODELS = {
+    "stage_companies": "stg_companies",
+    "stage_users": "stg_users",
+    "stage_gift_batches": "stg_gift_batches",
+    "stage_products": "stg_products",
+    "stage_gifts": "stg_gifts",
+    "build_gifts_enriched": "int_gifts_enriched",
+    "build_sender_segments": "int_sender_segment",
+    "build_gmv_daily": "fct_gmv_daily",
+    "build_acceptance_rate": "fct_acceptance_rate",
+    "build_sender_ltv": "fct_sender_ltv",
+}
+
+
 def jobs() -> dict[str, object]:
     found = {}
     for name, fn in vars(queries).items():
@@ -59,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "refresh_all_models":
         kwargs["out_root"] = args.out
     result = fn(spark, args.root, **kwargs)
-    path = TableStore(spark, args.out).write(result, args.job, args.run_id or new_run_id())
+    path = TableStore(spark, args.out).write(result, MODELS.get(args.job, args.job), args.run_id or new_run_id())
     print(path)
     return 0
 

@@ -5,11 +5,15 @@ version in a ``TableStore`` and every later table reads the written copy of
 its inputs, which cuts the lineage at each layer: a lost executor costs at
 most the current table, never a recomputation from the raw extracts.  One
 ``RunConfig`` (one as_of) is used for every table.  Re-running with the same
-``run_id`` resumes: tables already completed by that run are kept.
+``run_id`` resumes: tables already completed by that run are kept, and the
+rest are built with the config that the run began with.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import fields
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,19 @@ from ribbon.sources.raw import RawTables
 from ribbon.sources.store import TableStore, new_run_id
 
 
+RUN_CONFIG = "refresh_config"
+
+
+def config_of_run(store: TableStore, run_id: str, config: RunConfig) -> RunConfig:
+    """The config that ``run_id`` began with; ``config`` itself for a new run."""
+    names = [f.name for f in fields(RunConfig)]
+    values = [getattr(config, n) for n in names]
+    kinds = {bool: "boolean", int: "int", float: "double", dt.date: "date", dt.datetime: "timestamp_ntz"}
+    schema = ", ".join(f"{n} {kinds[type(v)]}" for n, v in zip(names, values))
+    path = store.write(store.spark.createDataFrame([tuple(values)], schema), RUN_CONFIG, run_id)
+    return RunConfig(**store.spark.read.schema(schema).parquet(path).first().asDict())
+
+
 def refresh_all_models(
     spark: SparkSession,
     raw: RawTables,
@@ -33,6 +50,7 @@ def refresh_all_models(
     config = config or RunConfig()
     run_id = run_id or new_run_id()
     store = TableStore(spark, out_root)
+    config = config_of_run(store, run_id, config)
     written: dict[str, str] = {}
 
     schemas = {}

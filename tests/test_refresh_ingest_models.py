@@ -142,7 +142,7 @@ def test_command_line_publishes_a_job(spark, tmp_path):
         df.write.parquet(str(root / f"{name}.parquet"))
     out = str(tmp_path / "tables")
     assert main(["build_gmv_daily", "--root", str(root), "--out", out, "--as-of", "2026-01-05"]) == 0
-    written = TableStore(spark, out).read("build_gmv_daily")
+    written = TableStore(spark, out).read("fct_gmv_daily")
     assert written.count() == 3
 
 
@@ -167,3 +167,17 @@ def test_quotes_and_backslashes_in_extracts(spark, tmp_path):
     file.write_text('company_id,name,industry\n1,"Say ""hi"", Ltd",media\n2,"ends in \\",retail\n3,plain,"a\nb"\n')
     rows = read_extract(spark, str(file), "companies").orderBy("company_id").collect()
     assert [(r.company_id, r.name, r.industry) for r in rows] == [(1, 'Say "hi", Ltd', "media"), (2, "ends in \\", "retail"), (3, "plain", "a\nb")]
+
+
+def test_resumed_refresh_keeps_its_config(spark, tmp_path):
+    import datetime as dt
+
+    from ribbon.config import RunConfig
+    from ribbon.plans.refresh import config_of_run
+    from ribbon.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    first = RunConfig(as_of=dt.date(2026, 1, 5), quarantine=True)
+    assert config_of_run(store, "night", first) == first
+    assert config_of_run(store, "night", RunConfig(as_of=dt.date(2026, 1, 6))) == first
+    assert config_of_run(store, "day", RunConfig(as_of=dt.date(2026, 1, 6))).as_of == dt.date(2026, 1, 6)

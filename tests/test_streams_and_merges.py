@@ -54,6 +54,8 @@ def test_upsert_resumes_without_doubling(spark, tiny, tmp_path):
         upsert_current_gifts(spark, out, gifts.where(F.col("m") == month).drop("m"), month)
     assert _rows(read_current_gifts(spark, out)) == _rows(tiny.raw_current_gifts)
     compact_current_gifts(spark, out)
+    # a compacted table is read from its base alone, until the next load
+    assert {"current_gifts_base" in f for f in read_current_gifts(spark, out).inputFiles()} == {True}
     assert _rows(read_current_gifts(spark, out)) == _rows(tiny.raw_current_gifts)
 
 

@@ -27,6 +27,45 @@ def test_rules_need_their_sentences_in_order(spark):
     assert scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+APACHE = """/*
+ * Copyright 2020 The Authors
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ */"""
+GPL = """# {} is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation{} version {} of the License, or
+# (at your option) any later version.
+"""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+ISC = """Copyright (c) 2020, A Holder
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
+
+def test_headers_as_projects_write_them(spark):
+    bsd = wrapped("redistribution", "source-keeps-notice", "binary-keeps-notice", "no-endorsement").replace("\n * ", "\n")
+    rows = [
+        (APACHE, ["APACHE-2.0"]), (APACHE.replace("License, Version", "License,\n * Version"), ["APACHE-2.0"]),
+        (GPL.format("This program", ":", "", ", either", 3), ["GPL-3"]), (GPL.format("Example", ";", "", "; either", 2), ["GPL-2"]),
+        (GPL.format("This library", ";", "Lesser ", ", either", 2.1), ["LGPL-2.1"]), (GPL.format("This program", ":", "Affero ", ", either", 3), ["AGPL-3"]),
+        (MPL, ["MPL-2.0"]), (ISC, ["ISC"]),
+        ("MIT License\n\nCopyright (c) 2020 A Holder\n\n" + wrapped("permission-grant", "notice-kept").replace("\n * ", "\n"), ["MIT"]),
+        ("Copyright 2020 Example Inc.\n" + bsd.replace("the copyright\nholder", "Example Inc.").replace("the copyright holder", "Example Inc."), ["BSD-3-Clause"]),
+        ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.", ["MIT"]),
+        ("example is dual-licensed under the MIT licence or the Apache License 2.0.", ["MIT", "APACHE-2.0"]),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", ["GPL-2"]), ("Released under GPLv3.", ["GPL-3"]), ("Released under the GPL.", ["GPL"]),
+        ("This is not licensed under the MIT License.", []), ("Ask whether it is licensed under the MIT License.", []), ("under the table", []),
+        ("word " * 50_000 + "is under no license", []),
+    ]
+    got = {r.doc_id: r.licenses for r in scan(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")).collect()}
+    assert got == {i: e for i, (_, e) in enumerate(rows)}
+
+
 def test_notices_of_the_whole_table(spark, small_dir):
     notices = {"MIT": "Released under the MIT License.", "APACHE-2.0": "Licensed under the Apache License, Version 2.0"}
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}

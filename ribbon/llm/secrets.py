@@ -5,9 +5,10 @@ strings are found by form.  Every other long token that mixes letters and
 digits is a candidate.  The hash of each candidate is counted over the whole
 corpus by the distinct repositories (documents of a source) and owners
 (sources) that have it.  One that several owners have is a copied example; one
-that a single owner has, in few repositories, looks like a live credential and
-is reported as ``live``.  Spans found by form say in the same way whether their
-value is ``shared``.
+that a single owner has looks like a live credential and is reported as
+``live``, in however many repositories it is.  Spans found by form say in the
+same way whether their value is ``shared``.  Every span comes with the number of
+repositories that have its value.
 
 All work is Spark SQL functions.  Null and empty texts have no spans.  Places
 are code points, ends exclusive.  Repeated rows have the same spans each and
@@ -29,7 +30,6 @@ HEX = r"[0-9a-f]{16,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}+"
 ASSIGNED = 12  # characters that an assigned value must have
 OWNERS = 1  # a live credential has no more owners than this
-REPOSITORIES = 3  # nor is it in more repositories
 
 
 def matches(text: Column, pattern: str, kind: int, value_group: int = 0) -> Column:
@@ -83,22 +83,25 @@ def ownership(scanned: DataFrame) -> DataFrame:
 
 def find(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (doc_id, text, source): doc_id, ``base`` spans,
-    all ``spans``, and n_shared, how many of them are copied examples."""
+    all ``spans``, the ``repositories`` that have the value of each of these, and
+    n_shared, how many of them are copied examples."""
     scanned = stored(scan(documents).withColumn("row", F.monotonically_increasing_id()), "secrets-scan")
     owned = stored(ownership(scanned), "secrets-owners")
     each = scanned.select("row", F.explode(F.concat("base", "others")).alias("s")).withColumn("value", F.col("s.value"))
-    live = (F.col("owners") <= OWNERS) & (F.col("repositories") <= REPOSITORIES)
+    live = F.col("owners") <= OWNERS
     judged = (
         each.join(owned, "value")
         .groupBy("row")
         .agg(
             F.collect_list(F.when((F.col("s.kind") == 3) & live, F.col("s"))).alias("more"),
+            F.array_sort(F.collect_list(F.when((F.col("s.kind") < 3) | live, F.struct("s.start", "s.kind", "s.end", "repositories")))).alias("counted"),
             F.count_if((F.col("s.kind") < 3) & (F.col("owners") > OWNERS)).alias("n_shared"),
         )
     )
     more = F.coalesce("more", F.array().cast(scanned.schema["base"].dataType))
     return scanned.join(judged, "row", "left").select(
-        "doc_id", "base", F.array_sort(F.concat("base", more)).alias("spans"), F.coalesce("n_shared", F.lit(0)).alias("n_shared")
+        "doc_id", "base", F.array_sort(F.concat("base", more)).alias("spans"),
+        F.coalesce("counted.repositories", F.array().cast("array<long>")).alias("repositories"), F.coalesce("n_shared", F.lit(0)).alias("n_shared"),
     )
 
 
@@ -110,7 +113,7 @@ def span_list(spans: str) -> Column:
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document under ``root``: counts, a digest of the spans
-    found by form, all spans, and how many are copied examples."""
+    found by form, all spans, how many repositories have each, and how many are copied examples."""
     found = find(read(spark, root, "documents"))
     counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
-    return found.select("doc_id", *counts, F.sha2(span_list("base"), 256).alias("base_sha256"), span_list("spans").alias("spans"), "n_shared")
+    return found.select("doc_id", *counts, F.sha2(span_list("base"), 256).alias("base_sha256"), span_list("spans").alias("spans"), "repositories", "n_shared")

@@ -42,6 +42,14 @@ def test_spans_by_form_and_by_owner(spark):
     assert spans[10] == spans[11] == ""  # several owners have it: a copied example
 
 
+def test_a_live_key_in_many_copies_of_one_owner(spark):
+    data = [(i, f"copy {i}: send {LIVE} now, password=made.up.value", "one") for i in range(9)] + [(9, "password=made.up.value", "two"), (10, "nothing", "two")]
+    got = {r.doc_id: r for r in find(spark.createDataFrame(data, "doc_id long, text string, source string")).withColumn("spans", span_list("spans")).collect()}
+    for i in range(9):
+        assert got[i].spans.startswith(f"live:13:{13 + len(LIVE)},assign:") and got[i].repositories == [9, 10] and got[i].n_shared == 1
+    assert got[9].repositories == [10] and got[10].repositories == []
+
+
 def test_whole_table(spark, small_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     got = secret_scan(spark, small_dir).collect()

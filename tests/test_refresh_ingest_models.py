@@ -116,6 +116,25 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(small):
     assert model_error < flat_error
 
 
+def test_forecast_fits_every_day_of_the_year_but_the_snapshot(small):
+    import numpy as np
+
+    end = dt.date(2025, 12, 31)
+    got = {(r.day, r.sender_segment): float(r.gmv_forecast_usd) for r in learned.gmv_forecast_daily(small).collect()}
+    daily = learned.metrics_daily_rolling(small).where(F.col("day") < F.lit(end)).collect()
+    first = min(r.day for r in daily if r.gifts_sent or r.gmv_cents)
+
+    def row(day):
+        return [*(float(day.weekday() == k) for k in range(7)), (day - end).days]
+
+    assert len(got) == 28 * 3
+    for segment in {s for _, s in got}:
+        days = [r for r in daily if r.sender_segment == segment and r.day >= first]
+        fitted = np.linalg.lstsq(np.array([row(r.day) for r in days]), np.array([r.gmv_cents for r in days], float), rcond=None)[0]
+        for day in (end + dt.timedelta(days=k) for k in range(1, 29)):
+            assert abs(got[day, segment] - max(0, np.dot(row(day), fitted)) / 100) < 0.02
+
+
 def test_reports_from_published_tables_match_recomputed(spark, tmp_path):
     from ribbon.plans import reports
 

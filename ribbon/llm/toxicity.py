@@ -7,12 +7,14 @@ directions, pools its states by attention and gives one probability per
 window.  A text's score is the highest of all its overlapping windows, so a
 short insult in a long text counts as much as in a short one.
 
-Null texts and texts without words score 0.  With too few labels of either
-kind every text scores 0.
+Null texts and texts without words score 0.  The network learns from however
+few labels there are.  Without any labelled text of one kind there is nothing to
+learn: every text then scores 0, and a warning says so.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -246,6 +248,10 @@ def _unit_counts(batches):
             )
 
 
+def _untrained() -> None:
+    warnings.warn("Toxicity can't be learned: there are no labelled texts with words of one class. Every text scores 0 and none is removed.", stacklevel=3)
+
+
 def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Model | None:
     """Fit on at most ``per_label`` labelled documents of each class.
 
@@ -267,8 +273,8 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_L
     sizes = sample.groupBy("toxic", "fold").count().toPandas()
     number = np.zeros((2, FOLDS), int)
     number[sizes["toxic"], sizes["fold"]] = sizes["count"]
-    if number.sum(axis=1).min() < 10:
-        return None
+    if not number.sum(axis=1).all():
+        return _untrained()
 
     per_fold = [F.count_if((F.col("toxic") == t) & (F.col("fold") == f)).alias(f"n{t}{f}") for t in (0, 1) for f in range(FOLDS)]
     share = number[1].sum() / number.sum()
@@ -277,7 +283,7 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_L
         sample.mapInArrow(_unit_counts, "unit long, toxic int, fold int")
         .groupBy("unit")
         .agg(*per_fold, ((toxic - total * share) / F.sqrt(total * share)).alias("excess"), total.alias("total"))
-        .where((F.col("total") >= 3) & (F.col("excess") > 1))
+        .where((F.col("total") >= min(3, int(number[1].sum()))) & (F.col("excess") > 1))
         .orderBy(F.desc("excess"), "unit")
         .limit(EVIDENCE_SIZE)
         .toPandas()
@@ -314,6 +320,8 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_L
                         )
 
     rows = sample.mapInArrow(examples, "doc_id long, k int, toxic int, length int, x binary").toPandas().sort_values(["doc_id", "k"])
+    if rows["toxic"].nunique() < 2:
+        return _untrained()
     x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), WINDOW, INPUTS).transpose(1, 0, 2)
     real = np.arange(WINDOW)[:, None] < rows["length"].to_numpy()[None, :]
     network = Network.random().fit(np.ascontiguousarray(x), real, rows["toxic"].to_numpy().astype(np.float32))

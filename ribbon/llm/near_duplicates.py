@@ -26,16 +26,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ribbon.llm.common import prepare, read, stored
-from ribbon.llm.text import NOT_SPACE, Lookup, Texts, chunks, mix, span_hash, spans, windows
-from ribbon.operators.components import linked_components
+from ribbon.llm.groups import BITS, Side, comparable, incidence, linked_groups, packed, similar, unpacked, with_components
+from ribbon.llm.text import Lookup, Texts, chunks, mix
 
 WIDTH = 4
 PERCENT = 85  # similarity from which two documents are linked
-BITS = 48
 COUNTED = 1 << (BITS - 2)  # n-grams whose hash is below this are counted, and come first in the order
 COMMON = 4  # n-grams in fewer than 2 ** COMMON texts count as rare
 TABLE = 1_000_000  # most entries of the table of common n-grams, 9 bytes each
@@ -43,28 +42,7 @@ SIGNATURE = [f"s{k}" for k in range(8)]  # columns of 64 bits; each bit is the p
 BLOCK = 4_000_000  # counted n-grams per block of columns
 
 
-def incidence(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of every row, as row numbers and hashes in order."""
-    words = spans(texts, NOT_SPACE)
-    hashes = span_hash(texts.prefix_hash(fold_case=True), words.start, words.end)
-    number = np.bincount(words.row, minlength=len(texts))
-    rows, grams = [], []
-    for size in range(1, width + 1):
-        if size == width:
-            own, row = hashes, words.row
-        else:
-            short = number[words.row] == size
-            own, row = hashes[short], words.row[short]
-        joined, at = windows(row, own, size)
-        rows.append(row[at])
-        grams.append(joined)
-    row = np.concatenate(rows).astype(np.uint64)
-    packed = np.sort(row << np.uint64(BITS) | np.concatenate(grams) >> np.uint64(64 - BITS))
-    packed = packed[np.concatenate([[True], packed[1:] != packed[:-1]])[: len(packed)]]
-    return (packed >> np.uint64(BITS)).astype(np.int64), packed & np.uint64((1 << BITS) - 1)
-
-
-def common_ngrams(documents: DataFrame, width: int) -> tuple[Lookup, np.ndarray]:
+def common_ngrams(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """N-grams that many texts have, and the power of two of their number.
 
     The table only decides the order of n-grams, never a result.  If there are
@@ -113,18 +91,7 @@ def common_ngrams(documents: DataFrame, width: int) -> tuple[Lookup, np.ndarray]
             break
         least = level
     table = counted.where(F.col("level") >= least).toPandas().sort_values("gram")
-    return Lookup(table["gram"].to_numpy(np.uint64) << np.uint64(64 - BITS)), np.minimum(table["level"].to_numpy(np.uint64), 14)
-
-
-def packed(grams: np.ndarray) -> bytes:
-    """Six bytes per hash."""
-    return np.ascontiguousarray(grams.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, : BITS // 8].tobytes()
-
-
-def unpacked(content: bytes) -> np.ndarray:
-    out = np.zeros((len(content) * 8 // BITS, 8), np.uint8)
-    out[:, : BITS // 8] = np.frombuffer(content, np.uint8).reshape(-1, BITS // 8)
-    return out.view("<u8").ravel()
+    return table["gram"].to_numpy(np.uint64) << np.uint64(64 - BITS), np.minimum(table["level"].to_numpy(np.uint8), 14)
 
 
 class Rows:
@@ -132,50 +99,64 @@ class Rows:
 
     def __init__(self, documents: DataFrame, width: int, percent: int):
         self.width, self.percent = width, percent
-        self.common = documents.sparkSession.sparkContext.broadcast(common_ngrams(documents, width))
+        grams, levels = common_ngrams(documents, width)
+        self.common = documents.sparkSession.sparkContext.broadcast((grams, Lookup(grams).maybe, levels))
 
-    def read(self, texts: Texts):
-        """Row and order key of every n-gram, and per row its size and set id.
+    def reader(self):
+        """What reads texts in a task: row and order key of every n-gram, and
+        per row its size and set id.
 
         The id begins with the share of rare n-grams, so that the smallest id
         of a group of similar texts is a central one.
         """
-        row, grams = incidence(texts, self.width)
-        lookup, levels = self.common.value
-        level = np.where(grams < COUNTED, 0, 15).astype(np.uint64)
-        at, place = lookup.find(grams << np.uint64(64 - BITS))
-        level[at] = levels[place]
-        size = np.bincount(row, minlength=len(texts))
-        total = np.zeros(len(texts), np.uint64)
-        np.add.at(total, row, mix(grams + np.uint64(1)))
-        rare = np.bincount(row[level == 0], minlength=len(texts))
-        counted = np.maximum(np.bincount(row[level < 15], minlength=len(texts)), 1)
-        share = np.minimum(rare * 64 // counted, 63).astype(np.uint64)
-        ids = share << np.uint64(57) | mix(total + size.astype(np.uint64)) >> np.uint64(7)
-        return row, level << np.uint64(BITS) | grams, size, ids.view(np.int64)
+        grams, maybe, levels = self.common.value
+        lookup = Lookup(grams, maybe)
+
+        def read(texts: Texts):
+            row, grams = incidence(texts, self.width)
+            level = np.where(grams < COUNTED, 0, 15).astype(np.uint64)
+            at, place = lookup.find(grams << np.uint64(64 - BITS))
+            level[at] = levels[place]
+            size = np.bincount(row, minlength=len(texts))
+            total = np.zeros(len(texts), np.uint64)
+            np.add.at(total, row, mix(grams + np.uint64(1)))
+            rare = np.bincount(row[level == 0], minlength=len(texts))
+            counted = np.maximum(np.bincount(row[level < 15], minlength=len(texts)), 1)
+            share = np.minimum(rare * 64 // counted, 63).astype(np.uint64)
+            ids = share << np.uint64(57) | mix(total + size.astype(np.uint64)) >> np.uint64(7)
+            return row, level << np.uint64(BITS) | grams, size, ids.view(np.int64)
+
+        return read
 
     def sizes(self, documents: DataFrame) -> DataFrame:
-        """doc_id, text_key, n (number of n-grams) and id (null without n-grams)."""
+        """doc_id, text_key, n (number of n-grams), id (null without n-grams) and signature."""
+        bits = 64 * len(SIGNATURE)
 
         def run(batches):
+            read = self.reader()
             for batch in batches:
                 for texts in chunks(batch.column("text")):
-                    _, _, size, ids = self.read(texts)
+                    row, key, size, ids = read(texts)
+                    grams = key & np.uint64((1 << BITS) - 1)
+                    odd = np.bincount(row * bits + (grams % np.uint64(bits)).astype(np.int64), minlength=bits * len(texts)) & 1
+                    signature = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(texts), len(SIGNATURE))
                     part = batch.slice(texts.first, len(texts))
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id"), part.column("text_key"), pa.array(size), pa.array(ids, mask=size == 0)], ["doc_id", "text_key", "n", "id"]
+                        [part.column("doc_id"), part.column("text_key"), pa.array(size), pa.array(ids, mask=size == 0), *(pa.array(s) for s in signature.T.copy())],
+                        ["doc_id", "text_key", "n", "id", *SIGNATURE],
                     )
 
-        return documents.mapInArrow(run, "doc_id long, text_key long, n long, id long")
+        return documents.mapInArrow(run, f"doc_id long, text_key long, n long, id long, {', '.join(f'{s} long' for s in SIGNATURE)}")
 
     def first_columns(self, documents: DataFrame) -> DataFrame:
         """One row per document and n-gram that a similar document may have first in common."""
 
         def run(batches):
+            read = self.reader()
             for batch in batches:
                 seen: set[int] = set()
                 for texts in chunks(batch.column("text")):
-                    row, key, size, ids = self.read(texts)
+                    row, key, size, ids = read(texts)
                     new = np.zeros(len(texts), bool)
                     new[np.unique(ids, return_index=True)[1]] = True
                     new &= np.array([i not in seen for i in ids.tolist()], bool)
@@ -186,51 +167,11 @@ class Rows:
                     keep = new[row] & (place <= size[row] - -(-self.percent * size[row] // 100))
                     of = row[keep]
                     yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array((order[keep] & np.uint64((1 << 52) - 1)).view(np.int64)), pa.array(ids[of]),
-                            pa.array(size[of].astype(np.int32)), pa.array(place[keep].astype(np.int32)),
-                        ],
-                        ["gram", "id", "n", "place"],
-                    )
-
-        return documents.select("text").mapInArrow(run, "gram long, id long, n int, place int")
-
-    def whole(self, documents: DataFrame) -> DataFrame:
-        """All n-grams of every document as one packed value, and their signature."""
-        bits = 64 * len(SIGNATURE)
-
-        def run(batches):
-            for batch in batches:
-                for texts in chunks(batch.column("text")):
-                    row, key, size, ids = self.read(texts)
-                    grams = key & np.uint64((1 << BITS) - 1)
-                    ends = np.cumsum(size)
-                    odd = np.bincount(row * bits + (grams % np.uint64(bits)).astype(np.int64), minlength=bits * len(texts)) & 1
-                    signature = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(texts), len(SIGNATURE))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids), pa.array([packed(grams[b - n : b]) for n, b in zip(size, ends)], pa.binary()), *(pa.array(s) for s in signature.T.copy())],
-                        ["id", "grams", *SIGNATURE],
+                        [pa.array((order[keep] & np.uint64((1 << 52) - 1)).view(np.int64)), pa.array(ids[of]), pa.array(place[keep].astype(np.int32))],
+                        ["key", "id", "place"],
                     )
 
-        return documents.select("text").mapInArrow(run, f"id long, grams binary, {', '.join(f'{s} long' for s in SIGNATURE)}")
-
-
-def similar(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose rows reach the similarity: entries of the matrix product, a block at a time."""
-
-    def run(batches):
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("left"), batch.column("right")):
-                x, y = unpacked(a.as_py()), unpacked(b.as_py())
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                overlap = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * overlap >= percent * (len(x) + len(y) - overlap))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    left = rows.select(F.col("id").alias("a"), F.col("grams").alias("left"))
-    right = rows.select(F.col("id").alias("b"), F.col("grams").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+        return documents.select("text").mapInArrow(run, "key long, id long, place int")
 
 
 def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -240,55 +181,27 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     prepare(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     matrix = Rows(documents, width, percent)
-    sizes = stored(matrix.sizes(documents), "near-sizes")
+    sizes = stored(matrix.sizes(documents), "sizes")
+    one = F.min(F.struct("doc_id", "text_key")).alias("one")
+    marks = stored(sizes.where(F.col("id").isNotNull()).groupBy("id").agg(one, *(F.first(c).alias(c) for c in ("n", *SIGNATURE))), "marks")
 
     # Columns that at least two different rows have, with the most central of these rows.
-    column = Window.partitionBy("gram")
-    shared = (
-        matrix.first_columns(documents)
-        .withColumns({"hub": F.min(F.struct("id", "n")).over(column), "last": F.max("id").over(column)})
-        .where(F.col("hub.id") != F.col("last"))
-        .select("gram", "id", "n", "place", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n"))
-    )
-    shared = stored(shared, "near-columns")
-
-    one_each = sizes.join(shared.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    rows = stored(matrix.whole(documents.join(one_each.select("doc_id"), "doc_id", "left_semi")).dropDuplicates(["id"]), "near-rows")
-
-    def comparable(n, m):
-        return 100 * F.least(n, m).cast("long") >= percent * F.greatest(n, m).cast("long")
-
-    to_hub = shared.where((F.col("id") != F.col("hub")) & comparable(F.col("n"), F.col("hub_n"))).groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("b"))
-    links = stored(similar(to_hub, rows, percent), "near-links")
-    joined = linked_components(links)
-
-    def with_group(frame: DataFrame, node: str, group: str) -> DataFrame:
-        names = joined.select(F.col("node").alias(node), F.col("component").alias(group))
-        return frame.join(names, node, "left").withColumn(group, F.coalesce(group, node))
-
-    # Rows that are not in their column's main group, against all rows of the column in other groups.
-    grouped = stored(with_group(with_group(shared, "id", "own"), "hub", "main").select("gram", "id", "n", "place", "own", "main"), "near-grouped")
-    apart = grouped.where(F.col("own") != F.col("main"))
-    signed = grouped.join(apart.select("gram").distinct(), "gram", "left_semi").join(rows.select("id", *SIGNATURE), "id")
-    signed = stored(signed, "near-signed")
-    apart = signed.where(F.col("own") != F.col("main")).select("gram", *(F.col(c).alias(f"_{c}") for c in ("id", "n", "place", "own", *SIGNATURE)))
-    reach = F.least(F.col("n") - F.col("place"), F.col("_n") - F.col("_place")).cast("long")
-    enough = (100 + percent) * reach >= percent * (F.col("n") + F.col("_n")).cast("long")
-    differ = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"_{s}"))) for s in SIGNATURE), F.lit(0)).cast("long")
-    close = (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("_n")).cast("long")
-    rest = (
-        apart.join(signed, "gram")
-        .where((F.col("own") != F.col("_own")) & comparable(F.col("n"), F.col("_n")) & enough & close)
-        .select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"))
-        .distinct()
-    )
-    more = stored(similar(rest, rows, percent), "near-links")
-    groups = linked_components(links.unionByName(more))
-
-    named = sizes.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
-    named = stored(named.select("doc_id", "text_key", F.col("n").alias("n_shingles"), "group"), "near-groups")
-    least = named.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("least"))
-    return named.join(least, "group", "left").select("doc_id", "text_key", "n_shingles", "group", F.coalesce("least", "doc_id").alias("component_id"))
+    columns = matrix.first_columns(documents)
+    shared = columns.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where(F.col("hub") != F.col("last"))
+    shared = stored(columns.join(shared.drop("last"), "key"), "columns")
+
+    def alike(a: Side, b: Side):
+        differ = sum((F.bit_count(a(s).bitwiseXOR(b(s))) for s in SIGNATURE), F.lit(0)).cast("long")
+        return comparable(a, b, percent) & ((100 + percent) * differ <= (100 - percent) * (a("n") + b("n")))
+
+    def in_reach(a: Side, b: Side):
+        """No more n-grams can be shared than follow on the first shared one."""
+        return (100 + percent) * F.least(a("n") - a("place"), b("n") - b("place")) >= percent * (a("n") + b("n"))
+
+    groups = linked_groups(shared, marks, alike, lambda pairs: similar(pairs, documents, marks, width, percent), in_reach)
+    found = with_components(sizes, groups)
+    matrix.common.destroy()
+    return found
 
 
 def one_of_each(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:

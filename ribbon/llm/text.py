@@ -156,17 +156,22 @@ def member(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 class Lookup:
-    """Places of 64-bit keys in a sorted table; a bit table turns most misses away first."""
+    """Places of 64-bit keys in a sorted table; a table of bits turns most misses away first."""
 
-    def __init__(self, ordered: np.ndarray):
+    def __init__(self, ordered: np.ndarray, maybe: np.ndarray | None = None):
         self.ordered = np.asarray(ordered, np.uint64)
-        self.shift = np.uint64(64 - max(16, int(np.ceil(np.log2(len(ordered) + 1))) + 5))
-        self.maybe = np.zeros(1 << int(np.uint64(64) - self.shift), bool)
-        self.maybe[self.ordered >> self.shift] = True
+        bits = max(16, int(np.ceil(np.log2(len(ordered) + 1))) + 5)
+        self.shift = np.uint64(64 - bits)
+        if maybe is None:
+            taken = np.zeros(1 << bits, bool)
+            taken[self.ordered >> self.shift] = True
+            maybe = np.packbits(taken, bitorder="little")
+        self.maybe = maybe
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Indexes of the keys that are in the table, and their places there."""
-        at = np.flatnonzero(self.maybe[keys >> self.shift])
+        slot = keys >> self.shift
+        at = np.flatnonzero(self.maybe[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
         place = np.searchsorted(self.ordered, keys[at])
         hit = self.ordered[np.minimum(place, len(self.ordered) - 1)] == keys[at] if len(self.ordered) else np.zeros(len(at), bool)
         return at[hit], place[hit]

@@ -8,14 +8,14 @@ from ribbon.llm.near_duplicates import near_duplicates, one_of_each
 SCHEMA = "doc_id long, text string, lang string"
 
 
-def shingles(text):
+def shingles(text, width=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def all_pairs(rows):
+def all_pairs(rows, width=4):
     """doc_id -> (set size, smallest linked doc_id), by comparing every pair."""
-    sets = {i: shingles(t) for i, t, _ in rows}
+    sets = {i: shingles(t, width) for i, t, _ in rows}
     parent = {i: i for i in sets}
 
     def root(i):

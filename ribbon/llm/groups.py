@@ -3,7 +3,7 @@
 A large group is never turned into pairs.  Every row is first compared with
 one hub alone, a row that it shares a key with; that joins nearly all members
 of a group.  Then rows are compared with those of other groups under the same
-key, as far as their marks (a few numbers per row) allow them to be similar.
+key, as far as their sizes and signatures allow them to be similar.
 So no link between two groups is missed.
 """
 
@@ -21,6 +21,7 @@ from ribbon.llm.text import NOT_SPACE, Texts, chunks, span_hash, spans, windows
 from ribbon.operators.components import linked_components
 
 BITS = 48  # of an n-gram's hash
+SIGNATURE = [f"s{k}" for k in range(8)]  # columns of 64 bits; each bit is the parity of the n-grams that fall on it
 
 Side = Callable[[str], Column]
 
@@ -57,6 +58,23 @@ def unpacked(content: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def signatures(row: np.ndarray, grams: np.ndarray, rows: int) -> list[pa.Array]:
+    """The columns of ``SIGNATURE`` for every row's set of n-grams."""
+    bits = 64 * len(SIGNATURE)
+    odd = np.bincount(row * bits + (grams % np.uint64(bits)).astype(np.int64), minlength=bits * rows) & 1
+    return [pa.array(s) for s in np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(rows, len(SIGNATURE)).T.copy()]
+
+
+def may_be_similar(a: Side, b: Side, percent: int) -> Column:
+    """Whether sizes and signatures allow the similarity.
+
+    Signatures never differ in more bits than there are n-grams that only one
+    of the rows has, so no similar pair is turned away.
+    """
+    differ = sum((F.bit_count(a(s).bitwiseXOR(b(s))) for s in SIGNATURE), F.lit(0)).cast("long")
+    return comparable(a, b, percent) & ((100 + percent) * differ <= (100 - percent) * (a("n") + b("n")))
+
+
 def comparable(a: Side, b: Side, percent: int) -> Column:
     """Whether two sets of sizes ``n`` can reach the similarity."""
     return 100 * F.least(a("n"), b("n")) >= percent * F.greatest(a("n"), b("n"))
@@ -90,7 +108,7 @@ def similar(pairs: DataFrame, documents: DataFrame, marks: DataFrame, width: int
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     same = documents["doc_id"].eqNullSafe(named["_doc"]) & (documents["text_key"] == named["_key"])
-    rows = stored(documents.join(named, same).select("id", "text").mapInArrow(sets, "id long, grams binary").dropDuplicates(["id"]), "sets")
+    rows = documents.join(named, same).select("id", "text").mapInArrow(sets, "id long, grams binary").dropDuplicates(["id"])
     left = rows.select(F.col("id").alias("a"), F.col("grams").alias("left"))
     right = rows.select(F.col("id").alias("b"), F.col("grams").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
@@ -99,17 +117,18 @@ def similar(pairs: DataFrame, documents: DataFrame, marks: DataFrame, width: int
 def linked_groups(
     entries: DataFrame,
     marks: DataFrame,
-    alike: Callable[[Side, Side], Column],
+    percent: int,
     confirm: Callable[[DataFrame], DataFrame],
     under_key: Callable[[Side, Side], Column] = lambda a, b: F.lit(True),
 ) -> DataFrame:
     """Components of similar rows: ``node`` and ``component``, for linked rows alone.
 
-    ``entries`` has key, id and hub, and what ``under_key`` compares; ``marks``
-    has id and what ``alike`` compares.  Neither may turn a similar pair away.
+    ``entries`` has key, id, the key's hub, the hub's order (the least is the
+    most central) and what ``under_key`` compares, which may not turn a similar
+    pair away.  ``marks`` has id, n and the signature of every row.
     ``confirm`` decides about the pairs (a, b) that are left.
     """
-    compared = [c for c in marks.columns if c not in ("id", "one")]
+    compared = ["n", *SIGNATURE]
     marks = marks.select("id", *compared)
 
     def side(prefix: str) -> Side:
@@ -118,8 +137,8 @@ def linked_groups(
     def marked(pairs: DataFrame, node: str) -> DataFrame:
         return pairs.join(marks.select(F.col("id").alias(node), *(F.col(c).alias(f"{node}_{c}") for c in compared)), node)
 
-    to_hub = entries.where(F.col("id") != F.col("hub")).groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("b"))
-    links = stored(confirm(marked(marked(to_hub, "a"), "b").where(alike(side("a_"), side("b_"))).select("a", "b")), "links")
+    to_hub = entries.where(F.col("id") != F.col("hub")).groupBy(F.col("id").alias("a")).agg(F.min_by("hub", "order").alias("b"))
+    links = stored(confirm(marked(marked(to_hub, "a"), "b").where(may_be_similar(side("a_"), side("b_"), percent)).select("a", "b")), "links")
     joined = stored(linked_components(links), "joined")
 
     def with_group(frame: DataFrame, node: str, group: str) -> DataFrame:
@@ -127,7 +146,7 @@ def linked_groups(
         return frame.join(names, node, "left").withColumn(group, F.coalesce(group, node))
 
     # Rows that are not in their key's main group, against all rows of the key in other groups.
-    grouped = stored(with_group(with_group(entries, "id", "own"), "hub", "main").drop("hub"), "grouped")
+    grouped = stored(with_group(with_group(entries, "id", "own"), "hub", "main").drop("hub", "order"), "grouped")
     apart = grouped.where(F.col("own") != F.col("main")).select("key").distinct()
     rows = stored(grouped.join(apart, "key", "left_semi").join(marks, "id"), "apart")
     others = rows.where(F.col("own") != F.col("main")).drop("main")
@@ -135,7 +154,7 @@ def linked_groups(
     a, b = side(""), side("_")
     rest = (
         others.join(rows, "key")
-        .where((F.col("own") != F.col("_own")) & under_key(a, b) & alike(a, b))
+        .where((F.col("own") != F.col("_own")) & under_key(a, b) & may_be_similar(a, b, percent))
         .select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"))
         .distinct()
     )

@@ -26,11 +26,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ribbon.llm.common import prepare, read, stored
-from ribbon.llm.groups import BITS, Side, comparable, incidence, linked_groups, packed, similar, unpacked, with_components
+from ribbon.llm.groups import BITS, SIGNATURE, Side, incidence, linked_groups, packed, signatures, similar, unpacked, with_components
 from ribbon.llm.text import Lookup, Texts, chunks, mix
 
 WIDTH = 4
@@ -38,7 +39,6 @@ PERCENT = 85  # similarity from which two documents are linked
 COUNTED = 1 << (BITS - 2)  # n-grams whose hash is below this are counted, and come first in the order
 COMMON = 4  # n-grams in fewer than 2 ** COMMON texts count as rare
 TABLE = 1_000_000  # most entries of the table of common n-grams, 9 bytes each
-SIGNATURE = [f"s{k}" for k in range(8)]  # columns of 64 bits; each bit is the parity of the n-grams that fall on it
 BLOCK = 4_000_000  # counted n-grams per block of columns
 
 
@@ -94,84 +94,75 @@ def common_ngrams(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
     return table["gram"].to_numpy(np.uint64) << np.uint64(64 - BITS), np.minimum(table["level"].to_numpy(np.uint8), 14)
 
 
-class Rows:
-    """Rows of the incidence matrix, and which of their columns come first."""
-
-    def __init__(self, documents: DataFrame, width: int, percent: int):
-        self.width, self.percent = width, percent
-        grams, levels = common_ngrams(documents, width)
-        self.common = documents.sparkSession.sparkContext.broadcast((grams, Lookup(grams).maybe, levels))
-
-    def reader(self):
-        """What reads texts in a task: row and order key of every n-gram, and
-        per row its size and set id.
-
-        The id begins with the share of rare n-grams, so that the smallest id
-        of a group of similar texts is a central one.
-        """
-        grams, maybe, levels = self.common.value
-        lookup = Lookup(grams, maybe)
-
-        def read(texts: Texts):
-            row, grams = incidence(texts, self.width)
-            level = np.where(grams < COUNTED, 0, 15).astype(np.uint64)
-            at, place = lookup.find(grams << np.uint64(64 - BITS))
-            level[at] = levels[place]
-            size = np.bincount(row, minlength=len(texts))
-            total = np.zeros(len(texts), np.uint64)
-            np.add.at(total, row, mix(grams + np.uint64(1)))
-            rare = np.bincount(row[level == 0], minlength=len(texts))
-            counted = np.maximum(np.bincount(row[level < 15], minlength=len(texts)), 1)
-            share = np.minimum(rare * 64 // counted, 63).astype(np.uint64)
-            ids = share << np.uint64(57) | mix(total + size.astype(np.uint64)) >> np.uint64(7)
-            return row, level << np.uint64(BITS) | grams, size, ids.view(np.int64)
-
-        return read
-
-    def sizes(self, documents: DataFrame) -> DataFrame:
-        """doc_id, text_key, n (number of n-grams), id (null without n-grams) and signature."""
-        bits = 64 * len(SIGNATURE)
-
-        def run(batches):
-            read = self.reader()
-            for batch in batches:
-                for texts in chunks(batch.column("text")):
-                    row, key, size, ids = read(texts)
-                    grams = key & np.uint64((1 << BITS) - 1)
-                    odd = np.bincount(row * bits + (grams % np.uint64(bits)).astype(np.int64), minlength=bits * len(texts)) & 1
-                    signature = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(texts), len(SIGNATURE))
-                    part = batch.slice(texts.first, len(texts))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id"), part.column("text_key"), pa.array(size), pa.array(ids, mask=size == 0), *(pa.array(s) for s in signature.T.copy())],
-                        ["doc_id", "text_key", "n", "id", *SIGNATURE],
-                    )
-
-        return documents.mapInArrow(run, f"doc_id long, text_key long, n long, id long, {', '.join(f'{s} long' for s in SIGNATURE)}")
-
-    def first_columns(self, documents: DataFrame) -> DataFrame:
-        """One row per document and n-gram that a similar document may have first in common."""
-
-        def run(batches):
-            read = self.reader()
-            for batch in batches:
-                seen: set[int] = set()
-                for texts in chunks(batch.column("text")):
-                    row, key, size, ids = read(texts)
-                    new = np.zeros(len(texts), bool)
-                    new[np.unique(ids, return_index=True)[1]] = True
-                    new &= np.array([i not in seen for i in ids.tolist()], bool)
-                    seen.update(ids.tolist())
-                    order = np.sort(row.astype(np.uint64) << np.uint64(52) | key)
-                    start = np.cumsum(size) - size
-                    place = np.arange(len(row)) - start[row]
-                    keep = new[row] & (place <= size[row] - -(-self.percent * size[row] // 100))
-                    of = row[keep]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array((order[keep] & np.uint64((1 << 52) - 1)).view(np.int64)), pa.array(ids[of]), pa.array(place[keep].astype(np.int32))],
-                        ["key", "id", "place"],
-                    )
-
-        return documents.select("text").mapInArrow(run, "key long, id long, place int")
+def reader(common: Broadcast, width: int):
+    """What reads texts in a task: row and order key of every n-gram, and
+    per row its size and set id.
+
+    The id begins with the share of rare n-grams, so that the smallest id
+    of a group of similar texts is a central one.
+    """
+    grams, maybe, levels = common.value
+    lookup = Lookup(grams, maybe)
+
+    def read(texts: Texts):
+        row, grams = incidence(texts, width)
+        level = np.where(grams < COUNTED, 0, 15).astype(np.uint64)
+        at, place = lookup.find(grams << np.uint64(64 - BITS))
+        level[at] = levels[place]
+        size = np.bincount(row, minlength=len(texts))
+        total = np.zeros(len(texts), np.uint64)
+        np.add.at(total, row, mix(grams + np.uint64(1)))
+        rare = np.bincount(row[level == 0], minlength=len(texts))
+        counted = np.maximum(np.bincount(row[level < 15], minlength=len(texts)), 1)
+        share = np.minimum(rare * 64 // counted, 63).astype(np.uint64)
+        ids = share << np.uint64(57) | mix(total + size.astype(np.uint64)) >> np.uint64(7)
+        return row, level << np.uint64(BITS) | grams, size, ids.view(np.int64)
+
+    return read
+
+
+def sizes(documents: DataFrame, common: Broadcast, width: int) -> DataFrame:
+    """doc_id, text_key, n (number of n-grams), id (null without n-grams) and signature."""
+
+    def run(batches):
+        read = reader(common, width)
+        for batch in batches:
+            for texts in chunks(batch.column("text")):
+                row, key, size, ids = read(texts)
+                grams = key & np.uint64((1 << BITS) - 1)
+                part = batch.slice(texts.first, len(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("text_key"), pa.array(size), pa.array(ids, mask=size == 0), *signatures(row, grams, len(texts))],
+                    ["doc_id", "text_key", "n", "id", *SIGNATURE],
+                )
+
+    return documents.mapInArrow(run, f"doc_id long, text_key long, n long, id long, {', '.join(f'{s} long' for s in SIGNATURE)}")
+
+
+def first_columns(documents: DataFrame, common: Broadcast, width: int, percent: int) -> DataFrame:
+    """One row per document and n-gram that a similar document may have first in common."""
+
+    def run(batches):
+        read = reader(common, width)
+        for batch in batches:
+            seen: set[int] = set()
+            for texts in chunks(batch.column("text")):
+                row, key, size, ids = read(texts)
+                new = np.zeros(len(texts), bool)
+                new[np.unique(ids, return_index=True)[1]] = True
+                new &= np.array([i not in seen for i in ids.tolist()], bool)
+                seen.update(ids.tolist())
+                order = np.sort(row.astype(np.uint64) << np.uint64(52) | key)
+                start = np.cumsum(size) - size
+                place = np.arange(len(row)) - start[row]
+                keep = new[row] & (place <= size[row] - -(-percent * size[row] // 100))
+                of = row[keep]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((order[keep] & np.uint64((1 << 52) - 1)).view(np.int64)), pa.array(ids[of]), pa.array(place[keep].astype(np.int32))],
+                    ["key", "id", "place"],
+                )
+
+    return documents.select("text").mapInArrow(run, "key long, id long, place int")
 
 
 def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -180,27 +171,24 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     doc_id that links lead to."""
     prepare(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-    matrix = Rows(documents, width, percent)
-    sizes = stored(matrix.sizes(documents), "sizes")
+    grams, levels = common_ngrams(documents, width)
+    common = documents.sparkSession.sparkContext.broadcast((grams, Lookup(grams).maybe, levels))
+    rows = stored(sizes(documents, common, width), "sizes")
     one = F.min(F.struct("doc_id", "text_key")).alias("one")
-    marks = stored(sizes.where(F.col("id").isNotNull()).groupBy("id").agg(one, *(F.first(c).alias(c) for c in ("n", *SIGNATURE))), "marks")
+    marks = stored(rows.where(F.col("id").isNotNull()).groupBy("id").agg(one, *(F.first(c).alias(c) for c in ("n", *SIGNATURE))), "marks")
 
     # Columns that at least two different rows have, with the most central of these rows.
-    columns = matrix.first_columns(documents)
+    columns = first_columns(documents, common, width, percent)
     shared = columns.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where(F.col("hub") != F.col("last"))
     shared = stored(columns.join(shared.drop("last"), "key"), "columns")
 
-    def alike(a: Side, b: Side):
-        differ = sum((F.bit_count(a(s).bitwiseXOR(b(s))) for s in SIGNATURE), F.lit(0)).cast("long")
-        return comparable(a, b, percent) & ((100 + percent) * differ <= (100 - percent) * (a("n") + b("n")))
-
     def in_reach(a: Side, b: Side):
         """No more n-grams can be shared than follow on the first shared one."""
         return (100 + percent) * F.least(a("n") - a("place"), b("n") - b("place")) >= percent * (a("n") + b("n"))
 
-    groups = linked_groups(shared, marks, alike, lambda pairs: similar(pairs, documents, marks, width, percent), in_reach)
-    found = with_components(sizes, groups)
-    matrix.common.destroy()
+    groups = linked_groups(shared.withColumn("order", F.col("hub")), marks, percent, lambda pairs: similar(pairs, documents, marks, width, percent), in_reach)
+    found = with_components(rows, groups)
+    common.destroy()
     return found
 
 

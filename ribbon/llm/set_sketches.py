@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ribbon.llm.common import prepare, read, stored
-from ribbon.llm.groups import Side, comparable, incidence, linked_groups, similar, with_components
+from ribbon.llm.groups import SIGNATURE, incidence, linked_groups, signatures, similar, with_components
 from ribbon.llm.text import chunks, mix
 
 WIDTH = 3
@@ -73,16 +73,6 @@ def differing(share: np.ndarray | float) -> np.ndarray | float:
     return -np.log(1 - share * (BASE - 1) / BASE) / math.log(BASE)
 
 
-def most_different(percent: int) -> int:
-    """So many differing registers are practically impossible from the similarity on."""
-    share = (1 - percent / 100) / 2
-    p, tail, k = 2 * float(differing(share)), 0.0, REGISTERS
-    while tail < 1e-9 and k > 0:
-        tail += math.comb(REGISTERS, k) * p**k * (1 - p) ** (REGISTERS - k)
-        k -= 1
-    return k + 1
-
-
 def joint_estimate(n: np.ndarray, m: np.ndarray, above: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, object]:
     """The likeliest similarity of sets of n and m elements, given how many
     registers of the first are above and below those of the second; and the
@@ -103,7 +93,7 @@ def joint_estimate(n: np.ndarray, m: np.ndarray, above: np.ndarray, below: np.nd
 
 
 def sketched(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, text_key, n (number of n-grams), id (of their set, null without any) and registers."""
+    """doc_id, text_key, n (number of n-grams), id (of their set, null without any), registers and signature."""
 
     def run(batches):
         for batch in batches:
@@ -117,11 +107,11 @@ def sketched(documents: DataFrame, width: int) -> DataFrame:
                 part = batch.slice(texts.first, len(texts))
                 ids = pa.array(mix(total + n.astype(np.uint64)).view(np.int64), mask=n == 0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text_key"), pa.array(n), ids, *(pa.array(w) for w in padded.view(np.int64).T.copy())],
-                    ["doc_id", "text_key", "n", "id", *WORDS],
+                    [part.column("doc_id"), part.column("text_key"), pa.array(n), ids, *(pa.array(w) for w in padded.view(np.int64).T.copy()), *signatures(row, grams, len(texts))],
+                    ["doc_id", "text_key", "n", "id", *WORDS, *SIGNATURE],
                 )
 
-    return documents.mapInArrow(run, f"doc_id long, text_key long, n long, id long, {', '.join(f'{w} long' for w in WORDS)}")
+    return documents.mapInArrow(run, f"doc_id long, text_key long, n long, id long, {', '.join(f'{w} long' for w in WORDS + SIGNATURE)}")
 
 
 def banded(marks: DataFrame) -> DataFrame:
@@ -136,7 +126,7 @@ def banded(marks: DataFrame) -> DataFrame:
     shared = stored(shared.select("key", "id", "count"), "bands")
     reach = shared.groupBy("id").agg((-F.sum("count")).alias("reach"))
     hubs = shared.join(reach, "id").groupBy("key").agg(F.min(F.struct("reach", "id")).alias("hub"))
-    return stored(shared.join(hubs, "key").select("key", "id", F.col("hub.id").alias("hub")), "bands")
+    return stored(shared.join(hubs, "key").select("key", "id", F.col("hub.id").alias("hub"), F.col("hub.reach").alias("order")), "bands")
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -147,17 +137,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int
     documents = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     sketches = stored(sketched(documents, width), "sketches")
     one = F.min(F.struct("doc_id", "text_key")).alias("one")
-    marks = stored(sketches.where(F.col("id").isNotNull()).groupBy("id").agg(one, *(F.first(c).alias(c) for c in ("n", *WORDS))), "marks")
-    most = most_different(percent)
-
-    def alike(a: Side, b: Side):
-        differ = F.lit(0)
-        for word in WORDS:
-            x = a(word).bitwiseXOR(b(word))
-            for shift in (4, 2, 1):
-                x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-            differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
-        return comparable(a, b, percent) & (differ <= most)
+    marks = stored(sketches.where(F.col("id").isNotNull()).groupBy("id").agg(one, *(F.first(c).alias(c) for c in ("n", *WORDS, *SIGNATURE))), "marks")
 
     def likely(batches):
         for batch in batches:
@@ -173,7 +153,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int
             pairs = pairs.join(marks.select(F.col("id").alias(node), *(F.col(c).alias(f"{node}_{c}") for c in ("n", *WORDS))), node)
         return similar(pairs.mapInArrow(likely, "a long, b long"), documents, marks, width, percent)
 
-    return with_components(sketches, linked_groups(banded(marks), marks, alike, confirm))
+    return with_components(sketches, linked_groups(banded(marks), marks, percent, confirm))
 
 
 def near_duplicate_sets(spark: SparkSession, root: str) -> DataFrame:

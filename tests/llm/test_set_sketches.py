@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from ribbon.llm.set_sketches import REGISTERS, joint_estimate, most_different, near_duplicate_groups, registers
+from ribbon.llm.set_sketches import joint_estimate, near_duplicate_groups, registers
 from tests.llm.test_near_duplicates import SCHEMA, all_pairs, corpus
 
 
@@ -33,12 +33,10 @@ def test_sketch_of_a_union_is_the_maximum():
 
 def test_joint_estimate_is_near_the_true_similarity():
     rng = np.random.default_rng(4)
-    errors, differing = [], []
+    errors = []
     for _ in range(200):
         shared, left, right = rng.integers(0, 1 << 48, 850, dtype=np.uint64), *rng.integers(0, 1 << 48, (2, 75), dtype=np.uint64)
         a, b = (sketch(np.concatenate([shared, own])).astype(int) for own in (left, right))
         estimate, _ = joint_estimate(np.array([925.0]), np.array([925.0]), np.array([(a > b).sum()]), np.array([(a < b).sum()]))
         errors.append(estimate[0] - 0.85)
-        differing.append((a != b).sum())
     assert abs(np.mean(errors)) < 0.01 and np.std(errors) < 0.05
-    assert max(differing) < most_different(85) < REGISTERS / 2

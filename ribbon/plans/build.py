@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ribbon.config import RunConfig
-from ribbon.plans import enrich, marts, segments, staging
+from ribbon.plans import counts, enrich, marts, segments, staging
 from ribbon.session import tune
 from ribbon.sources.raw import RawTables, read_raw
 
@@ -96,17 +97,6 @@ class GiftModels:
             self.stg_gifts, self.stg_gift_batches, self.stg_users, self.stg_companies, self.stg_products
         )
 
-    @cached_property
-    def enriched_with_first_activity(self) -> DataFrame:
-        return enrich.enrich_gifts(
-            self.stg_gifts,
-            self.stg_gift_batches,
-            self.stg_users,
-            self.stg_companies,
-            self.stg_products,
-            self.sender_first_activity,
-        )
-
     @cached_property
     def gifts_one_row_each(self) -> DataFrame:
         """Enriched columns, one row per gift (lookups reduced per key)."""
@@ -116,7 +106,29 @@ class GiftModels:
 
     @cached_property
     def int_sender_segment(self) -> DataFrame:
-        return segments.sender_segments(self.int_gifts_enriched, self.config)
+        return segments.segments_from_batch_counts(self.batch_counts, self.config)
+
+    @cached_property
+    def batch_counts(self) -> DataFrame:
+        """Per (company_id, batch_id): gifts, matured gifts, matured accepted."""
+        clean = segments.matured_clean(self.config)
+        return self.company_counts(
+            self.stg_gifts,
+            ["batch_id"],
+            {
+                "gifts": F.lit(1),
+                "matured": F.when(clean, 1).otherwise(0),
+                "matured_accepted": F.when(clean & F.col("was_accepted"), 1).otherwise(0),
+            },
+        )
+
+    def company_counts(self, gifts: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
+        """Sums over ``gifts`` per company_id and ``keys``, as over the enriched gifts."""
+        return counts.company_counts(gifts, self.batch_owners, self.stg_products, keys, measures)
+
+    @cached_property
+    def batch_owners(self) -> DataFrame:
+        return enrich.batch_profile(self.stg_gift_batches, self.stg_users, self.stg_companies).select("batch_id", "company_id")
 
     # marts
     @cached_property
@@ -130,7 +142,8 @@ class GiftModels:
     @cached_property
     def fct_sender_ltv(self) -> DataFrame:
         return marts.sender_ltv(
-            self.enriched_with_first_activity,
+            marts.sender_sends(self.int_gifts_enriched),
+            self.sender_first_activity,
             self.int_sender_segment,
             marts.sender_attributes(self.stg_users, self.stg_companies),
             self.config,

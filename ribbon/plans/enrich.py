@@ -66,12 +66,7 @@ def sender_first_activity(stg_batches: DataFrame) -> DataFrame:
     return stg_batches.groupBy("sender_user_id").agg(F.min("batch_created_at").alias("first_active_at"))
 
 
-def batch_profile(
-    stg_batches: DataFrame,
-    stg_users: DataFrame,
-    stg_companies: DataFrame,
-    first_activity: DataFrame | None = None,
-) -> DataFrame:
+def batch_profile(stg_batches: DataFrame, stg_users: DataFrame, stg_companies: DataFrame) -> DataFrame:
     """Batches with their sender and the sender's company (left joins)."""
     users = stg_users.select("user_id", "user_created_at", F.col("company_id").alias("_user_company_id"))
     companies = stg_companies.select(
@@ -82,14 +77,11 @@ def batch_profile(
         "employee_count",
         "company_created_at",
     )
-    profile = (
+    return (
         stg_batches.join(users, F.col("sender_user_id") == F.col("user_id"), "left")
         .join(companies, F.col("_user_company_id") == F.col("company_id"), "left")
         .drop("user_id", "_user_company_id")
     )
-    if first_activity is not None:
-        profile = profile.join(first_activity, "sender_user_id", "left")
-    return profile
 
 
 def enrich_gifts(
@@ -98,10 +90,9 @@ def enrich_gifts(
     stg_users: DataFrame,
     stg_companies: DataFrame,
     stg_products: DataFrame,
-    first_activity: DataFrame | None = None,
 ) -> DataFrame:
-    """The 35-column enriched table (plus ``first_active_at`` when given)."""
-    profile = batch_profile(stg_batches, stg_users, stg_companies, first_activity)
+    """The 35-column enriched table."""
+    profile = batch_profile(stg_batches, stg_users, stg_companies)
     products = stg_products.select("product_id", "brand_name", "category", "list_price_cents", "is_swag")
     joined = (
         stg_gifts.drop("was_sent")
@@ -109,8 +100,7 @@ def enrich_gifts(
         .join(products, "product_id", "left")
         .withColumn("was_scheduled", F.col("scheduled_send_at").isNotNull())
     )
-    extra = ["first_active_at"] if first_activity is not None else []
-    return joined.select(*ENRICHED_COLUMNS, *extra)
+    return joined.select(*ENRICHED_COLUMNS)
 
 
 def one_row_per_gift(

@@ -69,11 +69,8 @@ def refresh_all_models(
     seg = publish("int_sender_segment", segments.sender_segments(enriched, config))
     publish("fct_gmv_daily", marts.gmv_daily(enriched, seg))
     publish("fct_acceptance_rate", marts.acceptance_rate(enriched, seg, config))
-    with_first = enriched.join(enrich.sender_first_activity(batches), "sender_user_id", "left")
-    publish(
-        "fct_sender_ltv",
-        marts.sender_ltv(with_first, seg, marts.sender_attributes(users, companies), config),
-    )
+    senders = marts.sender_attributes(users, companies)
+    publish("fct_sender_ltv", marts.sender_ltv(marts.sender_sends(enriched), enrich.sender_first_activity(batches), seg, senders, config))
     # one job counts every written table (Parquet footers hold the counts)
     counts = [
         spark.read.schema(schemas[name])

@@ -23,7 +23,7 @@ from ribbon.operators.quantiles import rank_quantile, rank_select
 from ribbon.plans import marts
 from ribbon.plans.build import GiftModels
 from ribbon.session import checkpoint_root
-from ribbon.plans.segments import batch_counts, is_mature, matured_clean, segments_from_batch_counts
+from ribbon.plans.segments import is_mature, matured_clean, segments_from_batch_counts
 
 SEGMENT_NAMES = ("mass_outreach", "targeted")
 
@@ -333,7 +333,7 @@ def segment_concentration(m: GiftModels) -> DataFrame:
 def segment_threshold_profile(m: GiftModels) -> DataFrame:
     """Per segment: p90 batch size, mean and lowest company rate, lowest volume."""
     seg = m.int_sender_segment
-    sizes = marts.with_segment(batch_counts(m.int_gifts_enriched, m.config), seg)
+    sizes = marts.with_segment(m.batch_counts, seg)
     p90 = rank_quantile(sizes, ["sender_segment"], "gifts", Fraction(9, 10), "p90_batch_size")
     rate_bp = F.round(F.col("acceptance_rate") * 10000).cast("long")
     company_stats = seg.groupBy("sender_segment").agg(
@@ -354,7 +354,7 @@ def segment_threshold_profile(m: GiftModels) -> DataFrame:
 
 def batch_size_dispersion(m: GiftModels) -> DataFrame:
     """Per company: number of batches, mean, sample variance and largest size."""
-    sizes = batch_counts(m.int_gifts_enriched, m.config)
+    sizes = m.batch_counts
     return sizes.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("batches"),
         F.avg("gifts").alias("mean_size"),

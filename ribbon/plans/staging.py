@@ -65,11 +65,15 @@ def current_gift_rows(gifts: DataFrame) -> DataFrame:
     return latest_per_key(gifts, "gift_id", "loaded_at")
 
 
-def type_gifts(gifts: DataFrame, config: RunConfig | None = None) -> DataFrame:
-    """Parse raw gift rows and add lifecycle flags (no de-duplication)."""
+def type_gifts(gifts: DataFrame, config: RunConfig | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse raw gift rows and add lifecycle flags (no de-duplication).
+
+    The columns named by ``keep`` come first, as they are.
+    """
     config = config or RunConfig()
     snapshot = F.lit(config.snapshot_ts).cast("timestamp_ntz")
     typed = gifts.select(
+        *keep,
         F.col("gift_id").cast("long").alias("gift_id"),
         F.col("batch_id").cast("long").alias("batch_id"),
         F.col("product_id").cast("long").alias("product_id"),

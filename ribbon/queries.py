@@ -13,10 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ribbon.config import PINNED_AS_OF, RunConfig
-from ribbon.plans import estimates, models as learned, quality, reports
+from ribbon.plans import accounts, estimates, models as learned, quality, reports, restatements, steps
 from ribbon.plans.build import GiftModels
 from ribbon.plans.refresh import refresh_all_models as _refresh
+from ribbon.plans.reconcile import reconcile, reconcile_alerts
 from ribbon.session import scratch_path
+from ribbon.sources.raw import read_gift_events
+from ribbon.sources.store import TableStore, new_run_id
 
 REPORTING_AS_OF = PINNED_AS_OF
 
@@ -152,11 +155,48 @@ def refresh_all_models(spark: SparkSession, root: str, out_root: str | None = No
 def acceptance_propensity_model(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Scores in [0, 1] of acceptance for matured gifts sent from 2025-10-01,
     from a model trained on earlier gifts; the model is saved with its cutoff."""
-    from ribbon.sources.store import new_run_id
-
     target = model_dir or scratch_path(spark, f"propensity-model-{new_run_id()}")
     return learned.acceptance_propensity(models(spark, root), target)
 
 
 company_behavior_clusters = _report(learned.company_behavior_clusters)
 gmv_forecast_daily = _report(learned.gmv_forecast_daily)
+
+company_acceptance_seasonal = _report(accounts.company_acceptance_seasonal)
+acceptance_daily_rolling = _report(accounts.acceptance_daily_rolling)
+sender_reactivation = _report(accounts.sender_reactivation)
+signup_order_weekly = _report(accounts.signup_order_weekly)
+
+
+def signup_order_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The weeks in which more senders than before signed up after their first batch."""
+    return accounts.signup_order_alerts(signup_order_weekly(spark, root))
+
+
+def gmv_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """GMV per accepted date as known 1, 7 and 30 days later, and as known now."""
+    m = models(spark, root)
+    return restatements.gmv_restatements(m.raw.gifts, m.config)
+
+
+def acceptance_by_send_channel(spark: SparkSession, root: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Matured acceptance and GMV per segment and the channel that first reached the recipient."""
+    return steps.acceptance_by_send_channel(models(spark, root, as_of), read_gift_events(spark, root))
+
+
+def opened_not_accepted_steps(spark: SparkSession, root: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Matured opened gifts per segment by the last step that their recipient took."""
+    return steps.opened_not_accepted_steps(models(spark, root, as_of), read_gift_events(spark, root))
+
+
+def reconcile_models(spark: SparkSession, root: str, out_root: str | None = None, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Refresh all models, then compare their totals with the current gifts.
+
+    Differences are published as alerts in the table ``reconcile_alerts``.
+    """
+    m, run_id = models(spark, root, as_of), new_run_id()
+    store = TableStore(spark, out_root or scratch_path(spark, f"ribbon-models-{run_id}"))
+    _refresh(spark, m.raw, store.root, m.config, run_id)
+    found = reconcile(lambda name: spark.read.parquet(store.completed_in_run(name, run_id)), m.config)
+    store.write(reconcile_alerts(found), "reconcile_alerts", run_id)
+    return found

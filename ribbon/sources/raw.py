@@ -110,3 +110,9 @@ def read_raw(spark: SparkSession, root: str, fmt: str = "parquet") -> RawTables:
     else:
         frames = {name: conform(spark.read.format(fmt).load(f"{base}/{name}.{fmt}"), name) for name in RAW_TABLE_NAMES}
     return RawTables(**frames)
+
+
+def read_gift_events(spark: SparkSession, root: str) -> DataFrame:
+    """The log of notices and recipient steps: gift_id, event_type, channel, event_at."""
+    events = spark.read.parquet(f"{root.rstrip('/')}/gift_events.parquet")
+    return events.select("gift_id", "event_type", "channel", "event_at")

@@ -72,15 +72,10 @@ class GiftModels:
     def raw_current_gifts(self) -> DataFrame:
         """Newest extract row per gift, raw columns unchanged.
 
-        With ``config.quarantine`` rows failing validation are set aside
-        first (see ``quality.quarantine_bad_gifts``).
+        With ``config.quarantine`` a gift whose newest row fails validation is
+        set aside (see ``quality.quarantine_bad_gifts``).
         """
-        gifts = self.raw.gifts
-        if self.config.quarantine:
-            from ribbon.plans.quality import passing_gift_rows
-
-            gifts = passing_gift_rows(gifts)
-        return staging.current_gift_rows(gifts)
+        return staging.current_gift_rows(self.raw.gifts, self.config)
 
     @cached_property
     def stg_gifts(self) -> DataFrame:

@@ -331,12 +331,16 @@ def segment_concentration(m: GiftModels) -> DataFrame:
 
 
 def segment_threshold_profile(m: GiftModels) -> DataFrame:
-    """Per segment: p90 batch size, mean and lowest company rate, lowest volume."""
+    """Per segment: p90 batch size, mean and lowest company rate, lowest volume.
+
+    Gifts without a company are no segment's; all their figures are in the NULL row.
+    """
     seg = m.int_sender_segment
     sizes = marts.with_segment(m.batch_counts, seg)
     p90 = rank_quantile(sizes, ["sender_segment"], "gifts", Fraction(9, 10), "p90_batch_size")
     rate_bp = F.round(F.col("acceptance_rate") * 10000).cast("long")
-    company_stats = seg.groupBy("sender_segment").agg(
+    label = F.when(F.col("company_id").isNotNull(), F.col("sender_segment"))
+    company_stats = seg.groupBy(label.alias("sender_segment")).agg(
         F.sum(rate_bp).alias("_rate_bp"),
         F.count(rate_bp).alias("_rates"),
         F.min("acceptance_rate").alias("min_company_rate"),
@@ -801,7 +805,7 @@ SEGMENT_THRESHOLD_PROFILE_SQL = _sql(
 r AS (SELECT sender_segment, n, row_number() OVER (PARTITION BY sender_segment ORDER BY n) AS rn,
              count(*) OVER (PARTITION BY sender_segment) AS k FROM b),
 p AS (SELECT sender_segment, n AS p90 FROM r WHERE rn = (9 * k + 9) // 10),
-c AS (SELECT sender_segment, CAST(sum(round(acceptance_rate * 10000)) AS BIGINT) AS bp, count(acceptance_rate) AS rc,
+c AS (SELECT CASE WHEN company_id IS NOT NULL THEN sender_segment END AS sender_segment, CAST(sum(round(acceptance_rate * 10000)) AS BIGINT) AS bp, count(acceptance_rate) AS rc,
              min(acceptance_rate) AS min_rate, min(total_gifts_sent) AS min_total
       FROM int_sender_segment GROUP BY 1)
 SELECT coalesce(p.sender_segment, c.sender_segment) AS sender_segment, CAST(p.p90 AS BIGINT) AS p90_batch_size,

@@ -60,9 +60,18 @@ def stage_products(products: DataFrame) -> DataFrame:
     )
 
 
-def current_gift_rows(gifts: DataFrame) -> DataFrame:
-    """The newest extract row of each gift, raw columns unchanged."""
-    return latest_per_key(gifts, "gift_id", "loaded_at")
+def current_gift_rows(gifts: DataFrame, config: RunConfig | None = None) -> DataFrame:
+    """The newest extract row of each gift, raw columns unchanged.
+
+    With ``config.quarantine`` those that fail validation are left out; an
+    older row never takes their place.
+    """
+    newest = latest_per_key(gifts, "gift_id", "loaded_at")
+    if config and config.quarantine:
+        from ribbon.plans.quality import passing_gift_rows
+
+        return passing_gift_rows(newest)
+    return newest
 
 
 def type_gifts(gifts: DataFrame, config: RunConfig | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -104,7 +113,7 @@ def _any(conditions):
 
 def stage_gifts(gifts: DataFrame, config: RunConfig | None = None) -> DataFrame:
     """Current gifts, typed and flagged: one row per gift_id."""
-    return type_gifts(current_gift_rows(gifts), config)
+    return type_gifts(current_gift_rows(gifts, config), config)
 
 
 # Reference SQL (DuckDB) computing the staged tables from the raw tables,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ribbon.config import PINNED_AS_OF, RunConfig
 from ribbon.plans import accounts, estimates, models as learned, quality, reports, restatements, steps
 from ribbon.plans.build import GiftModels
+from ribbon.plans.early_value import early_sender_value as _early_value
 from ribbon.plans.refresh import refresh_all_models as _refresh
 from ribbon.plans.reconcile import reconcile, reconcile_alerts
 from ribbon.session import scratch_path
@@ -200,3 +201,8 @@ def reconcile_models(spark: SparkSession, root: str, out_root: str | None = None
     found = reconcile(lambda name: spark.read.parquet(store.completed_in_run(name, run_id)), m.config)
     store.write(reconcile_alerts(found), "reconcile_alerts", run_id)
     return found
+
+
+def early_sender_value(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Predicted value of the first 180 days for senders who started lately."""
+    return _early_value(models(spark, root), model_dir or scratch_path(spark, f"early-value-{new_run_id()}"))

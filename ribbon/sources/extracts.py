@@ -10,6 +10,9 @@ its table name and reason; repeated rows are all loaded.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,20 +26,46 @@ def _is_reference(name: str) -> bool:
     return name.endswith("_id")
 
 
+def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in a file's first line, of a compressed file too."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    content = file.getFileSystem(conf).open(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(content) if codec else content, "UTF-8"))
+    line = reader.readLine()
+    reader.close()
+    return tuple(next(csv.reader([line]), ())) if line else ()
+
+
 def read_extract(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
-    """One CSV extract as text columns named by its header, plus ``_key_ok``.
+    """One CSV extract, of one or more files, as typed columns plus ``_key_ok``.
 
-    ``multiline`` allows quoted fields with line breaks; it reads each file
-    in one task, so exports meant for large loads should be split into many
-    files (or set it off when fields never hold line breaks).
+    Every file is read by its own header, so files of one extract may differ
+    in the order and choice of their columns; those with equal headers are read
+    together.  ``multiline`` allows quoted fields with line breaks, for which a
+    file must be read in one task.  Without such fields set it off, so that
+    Spark splits large files.
     """
+    files: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        files.setdefault(header_of(spark, file), []).append(file)
+    files.pop((), None)
+    parts = [_typed(spark, same, table, multiline) for same in files.values()]
+    if not parts:
+        schema = ", ".join(f"{name} {kind}" for name, kind in RAW_COLUMNS[table])
+        return spark.createDataFrame([], f"{schema}, _key_ok boolean")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _typed(spark: SparkSession, files: list[str], table: str, multiline: bool) -> DataFrame:
     text = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .option("multiLine", multiline)
         .option("escape", '"')  # a quote in a quoted field is doubled; a backslash is a plain character
-        .csv(path)
+        .csv(files)
     )
     # header names are matched ignoring case, surrounding spaces and a
     # leading byte-order mark
@@ -58,7 +87,7 @@ def read_extract(spark: SparkSession, path: str, table: str, multiline: bool = T
 
 
 def ingest_raw_extracts(
-    spark: SparkSession, extracts: dict[str, str], out_root: str, run_id: str | None = None
+    spark: SparkSession, extracts: dict[str, str], out_root: str, run_id: str | None = None, multiline: bool = True
 ) -> DataFrame:
     """Load each extract into ``<out_root>/<table>`` (replacing it) and the
     rejected rows into ``<out_root>/rejected_rows``; returns per table
@@ -75,7 +104,7 @@ def ingest_raw_extracts(
     for table in RAW_TABLE_NAMES:
         if table not in extracts:
             continue
-        rows = read_extract(spark, extracts[table], table)
+        rows = read_extract(spark, extracts[table], table, multiline)
         loaded_paths[table] = store.write(rows.where("_key_ok").drop("_key_ok"), table, run_id)
         rejected_parts.append(
             rows.where(~F.col("_key_ok")).select(

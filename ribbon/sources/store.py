@@ -21,6 +21,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ribbon.session import scratch_path
+
 COMPLETE_DIR = "_complete"
 
 
@@ -98,3 +100,10 @@ def _clean(run_id: str) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table once to the shared checkpoint folder and read it from there."""
+    path = scratch_path(frame.sparkSession, f"{name}-{new_run_id()}")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

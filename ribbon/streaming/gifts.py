@@ -224,7 +224,8 @@ def load_quality_stream(
         rows = batch.withColumn("load_hour", hour)
         distinct = rows.select(*GIFT_COLUMNS, "load_hour").distinct()
         days = sorted(r[0].isoformat() for r in distinct.select(F.to_date("load_hour")).distinct().collect() if r[0])
-        earlier = seen.read_partitions(seen_schema, "load_day", days)
+        # rows that an interrupted attempt at this batch wrote are not earlier ones
+        earlier = seen.read_partitions(seen_schema, "load_day", days, before=batch_id)
         cond = None
         for c in [*GIFT_COLUMNS, "load_hour"]:
             eq = distinct[c].eqNullSafe(earlier[c])

@@ -26,13 +26,13 @@ class BatchFolders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read_partitions(self, schema: str, column: str, values: list[str]) -> DataFrame:
-        """Rows of the ``column=value`` folders of all complete batches.
+    def read_partitions(self, schema: str, column: str, values: list[str], before: int) -> DataFrame:
+        """Rows of the ``column=value`` folders of all complete batches before the given one.
 
         One glob covers every (batch, value) pair, so the cost follows the
         folders read, not the number of batches listed.
         """
-        versions = self.store.versions(self.name)
+        versions = [v for v in self.store.versions(self.name) if v.split("_")[1] < f"b{before:012d}"]
         if not versions or not values:
             return self.spark.createDataFrame([], schema)
         base = self.store.table_path(self.name)

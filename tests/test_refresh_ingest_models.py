@@ -8,10 +8,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ribbon.config import pinned
+from ribbon.functions.parsing import text_time
 from ribbon.plans import models as learned
 from ribbon.plans.build import MODEL_TABLES, GiftModels
+from ribbon.plans.early_value import early_facts, early_sender_value
 from ribbon.plans.refresh import refresh_all_models
-from ribbon.sources.extracts import ingest_raw_extracts
+from ribbon.sources.extracts import ingest_raw_extracts, read_extract
 from ribbon.sources.store import TableStore
 from tests.compare import normalise
 from tests.golden import golden_raw
@@ -200,3 +202,64 @@ def test_resumed_refresh_keeps_its_config(spark, tmp_path):
     assert config_of_run(store, "night", first) == first
     assert config_of_run(store, "night", RunConfig(as_of=dt.date(2026, 1, 6))) == first
     assert config_of_run(store, "day", RunConfig(as_of=dt.date(2026, 1, 6))).as_of == dt.date(2026, 1, 6)
+
+
+def test_every_extract_file_is_read_by_its_own_header(spark, tmp_path):
+    import gzip
+
+    folder = tmp_path / "users"
+    folder.mkdir()
+    (folder / "a.csv").write_text("user_id,created_at,company_id\n501,2025-01-01 00:00:00,10\n")
+    (folder / "b.csv").write_text("company_id,extra,user_id\n11,x,502\n")
+    (folder / "c.csv.gz").write_bytes(gzip.compress(b"Created_At, user_id\n2025-02-02 00:00:00,503\n"))
+    (folder / "d.csv").write_text("")
+    for multiline in (True, False):
+        rows = read_extract(spark, str(folder), "users", multiline).drop("_key_ok").collect()
+        assert sorted(map(tuple, rows), key=lambda r: r[0]) == [(501, "2025-01-01 00:00:00", 10), (502, None, 11), (503, "2025-02-02 00:00:00", None)]
+
+
+def changed(models, gift_id=None, **columns):
+    """The models with raw columns of one gift, or of all, replaced."""
+    from dataclasses import replace
+
+    own = F.lit(True) if gift_id is None else F.col("gift_id") == gift_id
+    gifts = models.raw.gifts.withColumns({name: F.when(own, value).otherwise(F.col(name)) for name, value in columns.items()})
+    return GiftModels(replace(models.raw, gifts=gifts), models.config)
+
+
+def test_no_feature_of_a_gift_depends_on_its_outcome(small):
+    gift = small.stg_gifts.where("was_accepted and not has_lifecycle_anomaly and sent_at between '2025-05-01' and '2025-06-01'").orderBy("gift_id").first().gift_id
+    other = changed(small, gift, accepted_at=F.lit(None), final_amount_cents=F.lit("0"))
+    before, after = (learned.propensity_features(m).where(F.col("gift_id") == gift).drop("label").collect() for m in (small, other))
+    assert before == after and before[0].company_prior_gifts > 0
+
+
+def test_early_value_ranks_senders_and_ignores_what_came_later(spark, tmp_path):
+    from tests.conftest import data_dir
+
+    models = GiftModels.from_path(spark, os.path.join(data_dir(), "sf0.1"), pinned())
+    found = early_sender_value(models, str(tmp_path / "model")).toPandas()
+    assert found.predicted_180d_usd.min() >= 0 and found.sender_user_id.is_unique
+    true = models.fct_sender_ltv.where("gmv_first_180d_usd is not null").select("sender_user_id", "gmv_first_180d_usd").toPandas()
+    both = found.merge(true)
+    assert len(both) >= 100
+    assert both.predicted_180d_usd.rank().corr(both.gmv_first_180d_usd.rank()) >= 0.3
+    assert learned.load_propensity_model(str(tmp_path / "model")).stages[-1].coefficients is not None
+
+    sender = models.sender_first_activity.where("first_active_at between '2025-06-01' and '2025-08-01'").orderBy("sender_user_id").first()
+    cut = sender.first_active_at + dt.timedelta(30)
+    moved = changed(models, accepted_at=F.when(text_time("accepted_at") < F.lit(cut), F.col("accepted_at")))
+    facts = [early_facts(m).where(F.col("sender_user_id") == sender.sender_user_id).collect() for m in (models, moved)]
+    assert facts[0] == facts[1] and facts[0]
+
+
+def test_a_gift_whose_newest_row_is_bad_is_set_aside_whole(spark, small):
+    from dataclasses import replace
+
+    bad = changed(small, accepted_at=F.lit("not a time"))
+    config = replace(small.config, quarantine=True)
+    assert GiftModels(bad.raw, config).stg_gifts.count() == 0
+    later = small.raw.gifts.orderBy("gift_id").limit(1).withColumns({"sent_at": F.lit("not a time"), "loaded_at": F.col("loaded_at") + F.expr("interval 400 days")})
+    raw = replace(small.raw, gifts=small.raw.gifts.unionByName(later))
+    gift = later.first().gift_id
+    assert GiftModels(raw, config).stg_gifts.where(F.col("gift_id") == gift).count() == 0

@@ -129,3 +129,25 @@ def test_gmv_stream_resumes_with_its_state(spark, tiny, tmp_path):
         F.count(F.lit(1)).alias("gifts_accepted"), F.sum("final_amount_cents").alias("gmv_cents")
     )
     assert _rows(streams.read_gmv_by_accepted_day(spark, out)) == _rows(batch)
+
+
+def test_load_quality_stream_stopped_between_its_writes(spark, tiny, tmp_path, monkeypatch):
+    """A batch whose rows were written, but not its counts, is counted as if it came first."""
+    landing = str(tmp_path / "landing")
+    _land(tiny.raw.gifts, landing, 2)
+    for name in ("whole", "stopped"):
+        out, ck = str(tmp_path / name), str(tmp_path / f"ck-{name}")
+        if name == "stopped":
+            write = streams.BatchFolders.write
+
+            def stop(self, frame, *rest, **how):
+                if self.name == "load_hour_counts":
+                    raise RuntimeError("stopped")
+                return write(self, frame, *rest, **how)
+
+            with monkeypatch.context() as patch:
+                patch.setattr(streams.BatchFolders, "write", stop)
+                with pytest.raises(Exception):
+                    streams.load_quality_stream(spark, landing, out, ck)
+        streams.load_quality_stream(spark, landing, out, ck)
+    assert _rows(streams.read_load_quality(spark, str(tmp_path / "stopped"))) == _rows(streams.read_load_quality(spark, str(tmp_path / "whole")))

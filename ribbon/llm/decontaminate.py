@@ -207,7 +207,7 @@ def search(documents: DataFrame, wanted: Phrases) -> DataFrame:
                 n = len(texts)
                 words = spans(texts, ALPHANUMERIC)
                 hashes = span_hash(texts.prefix_hash(fold_case=True), words.start, words.end)
-                own_spans, own_items = [[]] * n, [[]] * n
+                own_spans, own_items = [[] for _ in range(n)], [set() for _ in range(n)]
                 at, symbol = wanted.vocabulary.find(hashes)
                 if len(at):
                     # One zero after each document keeps windows from crossing into the next.
@@ -224,14 +224,13 @@ def search(documents: DataFrame, wanted: Phrases) -> DataFrame:
                         edge = np.flatnonzero(hit[1:] != hit[:-1])
                         for start, end in zip(edge[::2], edge[1::2]):
                             of = int(np.searchsorted(first, start, side="right")) - 1
-                            own_spans[of] = [*own_spans[of], {"start": int(start - first[of]), "end": int(end - first[of])}]
+                            own_spans[of].append({"start": int(start - first[of]), "end": int(end - first[of])})
                         pairs = np.unique(np.stack([row, pattern]), axis=1)
                         for of, k in pairs.T:
-                            own_items[of] = [*own_items[of], *wanted.items[k]]
-                        own_items = [sorted(set(i)) for i in own_items]
+                            own_items[of].update(wanted.items[k])
                 part = batch.slice(texts.first, n).select(others)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(np.bincount(words.row, minlength=n)), pa.array(own_spans, span_type), pa.array(own_items, pa.list_(pa.string()))],
+                    [*part.columns, pa.array(np.bincount(words.row, minlength=n)), pa.array(own_spans, span_type), pa.array([sorted(i) for i in own_items], pa.list_(pa.string()))],
                     [*others, "n_words", "spans", "items"],
                 )
 

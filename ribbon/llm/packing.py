@@ -33,6 +33,7 @@ from ribbon.llm.common import read, stored
 
 LENGTH = 1024
 END_TOKEN = 2
+VERY_LONG = 500_000  # characters
 BRANCHES = 12  # undominated fillings tried at a branching
 STEPS = 4000  # fillings tried in all before the incumbent is taken
 
@@ -42,27 +43,39 @@ END_OF_TEXT = "<|endoftext|>"
 _encoders: dict[int, object] = {}
 
 
-def encoder(ranks: bytes):
-    """A byte-level BPE encoder from the text of a rank file."""
+def encoder(ranks: bytes, model: bytes):
+    """Token ids of a text, from the text of a rank file and of the tokenizer file of the same vocabulary.
+
+    The rank file's library is several times faster, but it fails on very long
+    runs of white space, so the other one takes the texts that could hold one.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     key = zlib.crc32(ranks)
     if key not in _encoders:
         table = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
         _encoders[key] = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
-    return _encoders[key]
+    fast = _encoders[key]
+
+    def encode(text: str):
+        if len(text) < VERY_LONG:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        return Tokenizer.from_buffer(model).encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
-def tokenised(documents: DataFrame, ranks: bytes, length: int = LENGTH, end_token: int = END_TOKEN) -> DataFrame:
+def tokenised(documents: DataFrame, ranks: bytes, model: bytes, length: int = LENGTH, end_token: int = END_TOKEN) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32."""
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, under a megabyte
+    shared = documents.sparkSession.sparkContext.broadcast((ranks, model))  # two files of one vocabulary, a few megabytes
 
     def run(batches):
-        encode = encoder(shared.value)
+        encode = encoder(*shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encode.encode_to_numpy(text or "", allowed_special="all"), end_token).astype("<u4")
+                ids = np.append(encode(text or ""), end_token).astype("<u4")
                 first = len(ids) % length or length
                 cuts = [0, *range(first, len(ids), length), len(ids)]
                 rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
@@ -215,11 +228,13 @@ def packed(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def pack(documents: DataFrame, tokenizer_dir: str | None = None, length: int = LENGTH) -> DataFrame:
     """Tokenise documents and pack them.  ``tokenizer_dir`` holds
-    byte_bpe_50k.tiktoken, the rank file of the vocabulary in
-    byte_bpe_50k.json; it defaults to the environment's TOKENIZER_DIR."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = file.read()
-    return packed(stored(tokenised(documents, ranks, length), "packing-pieces"), length)
+    byte_bpe_50k.json and byte_bpe_50k.tiktoken, the rank file of the same
+    vocabulary; it defaults to the environment's TOKENIZER_DIR."""
+    contents = []
+    for name in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json"):
+        with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            contents.append(file.read())
+    return packed(stored(tokenised(documents, *contents, length), "packing-pieces"), length)
 
 
 def packing(spark: SparkSession, root: str) -> DataFrame:

@@ -30,12 +30,12 @@ SUPPORT = 5  # distinct seeds that a trusted pattern must have
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
-IDENTIFIER = re.compile(r"[^\s0-9]{0,64}[0-9][^\s]{3,255}")
-WORDS_BEFORE = re.compile(r"[^\W\d_]+")
+IDENTIFIER = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S{3,}")
+WORD = re.compile(r"[^\W\d_]+")
 
 SPAN = "struct<kind:int,start:long,end:long>"
 CONTEXT = "struct<pattern:string,instance:long,seed:boolean,start:long,end:long>"
@@ -88,8 +88,9 @@ def contexts(text: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[str,
             k += 1
         if k == len(taken) or taken[k][0] >= end:
             others.append((start, end, False))
-    for start, end, seed in [*((s, e, True) for s, e in taken), *others]:
-        before = WORDS_BEFORE.findall(text, max(0, start - 48), start)[-2:]
+    before, read = [], 0
+    for start, end, seed in sorted([*((s, e, True) for s, e in taken), *others]):
+        before, read = [*before, *WORD.findall(text, read, start)[-2:]][-2:], start
         for pattern in {" ".join(before).lower(), *(w.lower() for w in before[-1:])} - {""}:
             yield pattern, text[start:end], seed, start, end
 
@@ -126,13 +127,14 @@ def trusted_patterns(edges: DataFrame, rounds: int = ROUNDS, trusted: float = TR
     """Score patterns and instances in turn; ``edges`` has pattern, instance, seed.
 
     A pattern scores the mean of its instances, an instance that is no seed
-    the best of its patterns.  All sums are combined before each shuffle, so
+    the best of its patterns.  One that scores ``trusted`` or more is a seed of
+    the next round.  All sums are combined before each shuffle, so
     a pattern with very many instances costs one row per task.
     """
     links = stored(edges.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "pii-links")
     scored = links.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.count_if("seed").alias("seeds"))
+        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.count_if(F.col("score") >= trusted).alias("seeds"))
         patterns = patterns.where((F.col("confidence") >= trusted / 2) & (F.col("seeds") >= support))
         patterns = stored(patterns, "pii-patterns")
         instances = links.where(~F.col("seed")).join(patterns, "pattern").groupBy("instance").agg(F.max("confidence").alias("found"))

@@ -6,11 +6,13 @@ labelled good (1) or bad (0), its scores are turned into probabilities on
 rows kept out of the fit, and every text is then scored in Arrow batches.
 
 Null and empty texts have no words and fail the word limit.  Repeated rows
-are scored alike.  With no usable labels only the plain limits decide.
+are scored alike.  If no text of
+one class is labelled, a warning says so and only the plain limits decide.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,16 +124,23 @@ def _descend(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int, rate:
 
 
 def fit(x: np.ndarray, y: np.ndarray) -> Classifier | None:
-    """Fit on four fifths of the rows and calibrate on the rest."""
-    if min((y == 1).sum(), (y == 0).sum()) < 5:
+    """Fit on four fifths of the rows and calibrate on the rest.
+
+    With fewer than five rows of a class all rows serve for both.
+    """
+    fewest = min((y == 1).sum(), (y == 0).sum())
+    if not fewest:
+        warnings.warn("Quality can't be learned: there are no labelled texts with words of one class. Only the plain limits decide.", stacklevel=2)
         return None
     x = x.astype(np.float32)
     y = y.astype(np.float32)
     aside = np.zeros(len(y), bool)
     for value in (0, 1):
-        aside[np.flatnonzero(y == value)[::5]] = True
+        aside[np.flatnonzero(y == value)[::5]] = fewest >= 5
     balance = np.where(y == 1, 0.5 / (y[~aside] == 1).sum(), 0.5 / (y[~aside] == 0).sum()).astype(np.float32)
     w, b = _descend(x[~aside], y[~aside], balance[~aside], 200, 0.3, 1e-5)
+    if fewest < 5:
+        aside[:] = True
     score = (x[aside] @ w + b)[:, None].astype(np.float32)
     scale = float(np.abs(score).mean()) or 1.0
     even = np.where(y[aside] == 1, 0.5 / (y[aside] == 1).sum(), 0.5 / (y[aside] == 0).sum()).astype(np.float32)

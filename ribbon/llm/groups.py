@@ -1,8 +1,8 @@
 """Groups of similar documents, from keys that any two similar ones share.
 
 A large group is never turned into pairs.  Every row is first compared with
-one hub alone, a row that it shares a key with; that joins nearly all members
-of a group.  Then rows are compared with those of other groups under the same
+a few hubs alone, central rows that it shares keys with; that joins nearly all
+members of a group.  Then rows are compared with those of other groups under the same
 key, as far as their sizes and signatures allow them to be similar.
 So no link between two groups is missed.
 """
@@ -23,6 +23,9 @@ from ribbon.operators.components import linked_components
 BITS = 48  # of an n-gram's hash
 SIGNATURE = [f"s{k}" for k in range(8)]  # columns of 64 bits; each bit is the parity of the n-grams that fall on it
 
+HUBS = 3  # hubs that a row is compared with before it is compared with other rows
+NAMED = 500_000  # rows of 24 bytes that are sent to every task; more are joined by a shuffle
+
 Side = Callable[[str], Column]
 
 
@@ -107,6 +110,8 @@ def similar(pairs: DataFrame, documents: DataFrame, marks: DataFrame, width: int
                 keep.append(100 * overlap >= percent * (len(x) + len(y) - overlap))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    if named.count() <= NAMED:
+        named = F.broadcast(named)
     same = documents["doc_id"].eqNullSafe(named["_doc"]) & (documents["text_key"] == named["_key"])
     rows = documents.join(named, same).select("id", "text").mapInArrow(sets, "id long, grams binary").dropDuplicates(["id"])
     left = rows.select(F.col("id").alias("a"), F.col("grams").alias("left"))
@@ -137,16 +142,28 @@ def linked_groups(
     def marked(pairs: DataFrame, node: str) -> DataFrame:
         return pairs.join(marks.select(F.col("id").alias(node), *(F.col(c).alias(f"{node}_{c}") for c in compared)), node)
 
-    to_hub = entries.where(F.col("id") != F.col("hub")).groupBy(F.col("id").alias("a")).agg(F.min_by("hub", "order").alias("b"))
-    links = stored(confirm(marked(marked(to_hub, "a"), "b").where(may_be_similar(side("a_"), side("b_"), percent)).select("a", "b")), "links")
-    joined = stored(linked_components(links), "joined")
-
     def with_group(frame: DataFrame, node: str, group: str) -> DataFrame:
         names = joined.select(F.col("node").alias(node), F.col("component").alias(group))
         return frame.join(names, node, "left").withColumn(group, F.coalesce(group, node))
 
+    # Each round compares every row with one hub more, as long as it shares a key with one of another group.
+    grouped = entries.withColumns({"own": F.col("id"), "main": F.col("hub")})
+    links = tried = None
+    for _ in range(HUBS):
+        left = grouped.where(F.col("own") != F.col("main")).select(F.col("id").alias("a"), F.col("hub").alias("b"), "order")
+        if tried is not None:
+            left = left.join(tried, ["a", "b"], "left_anti")
+        to_hub = stored(left.groupBy("a").agg(F.min_by("b", "order").alias("b")), "to-hub")
+        if tried is not None and to_hub.isEmpty():
+            break
+        tried = to_hub if tried is None else tried.unionByName(to_hub)
+        found = stored(confirm(marked(marked(to_hub, "a"), "b").where(may_be_similar(side("a_"), side("b_"), percent)).select("a", "b")), "links")
+        links = found if links is None else links.unionByName(found)
+        joined = stored(linked_components(links), "joined")
+        grouped = with_group(with_group(entries, "id", "own"), "hub", "main")
+
     # Rows that are not in their key's main group, against all rows of the key in other groups.
-    grouped = stored(with_group(with_group(entries, "id", "own"), "hub", "main").drop("hub", "order"), "grouped")
+    grouped = stored(grouped.drop("hub", "order"), "grouped")
     apart = grouped.where(F.col("own") != F.col("main")).select("key").distinct()
     rows = stored(grouped.join(apart, "key", "left_semi").join(marks, "id"), "apart")
     others = rows.where(F.col("own") != F.col("main")).drop("main")
@@ -154,7 +171,7 @@ def linked_groups(
     a, b = side(""), side("_")
     rest = (
         others.join(rows, "key")
-        .where((F.col("own") != F.col("_own")) & under_key(a, b) & may_be_similar(a, b, percent))
+        .where((F.col("own") != F.col("_own")) & may_be_similar(a, b, percent) & under_key(a, b))
         .select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"))
         .distinct()
     )

@@ -17,11 +17,14 @@ count as one repository.  A null source is an owner of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ribbon.llm.common import read, stored
 
+SPAN = "struct<start:long,kind:int,end:long,value:long,size:int>"
 KINDS = ("assign", "access", "hex", "live")
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -32,6 +35,40 @@ ASSIGNED = 12  # characters that an assigned value must have
 OWNERS = 1  # a live credential has no more owners than this
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def blocks(items: Column) -> Column:
+    """An array that isn't empty, cut into about as many pieces as each piece has items.
+
+    Work that takes the square of a piece's length, or looks at every piece for
+    every item, then stays small for a text with 100,000 matches.
+    """
+    width = F.ceil(F.sqrt(F.size(items))).cast("int")
+    first = F.sequence(F.lit(1), F.size(items), width)
+    return F.transform(first, lambda i: F.slice(items, i, width))
+
+
+def sums_before(sizes: Column, start: Column) -> Column:
+    """For each size, ``start`` and all sizes before it."""
+    return F.aggregate(
+        sizes, F.array(start), lambda sums, size: F.array_append(sums, F.element_at(sums, -1) + size), lambda sums: F.slice(sums, 1, F.size(sums) - 1)
+    )
+
+
+def places(sizes: Column) -> Column:
+    """For each size, the sum of all before it."""
+    nothing = F.lit(0).cast("long")
+
+    def in_blocks(pieces: Column) -> Column:
+        totals = F.transform(pieces, lambda piece: F.aggregate(piece, nothing, lambda a, b: a + b))
+        return F.flatten(F.zip_with(pieces, sums_before(totals, nothing), sums_before))
+
+    return let(blocks(sizes), in_blocks)
+
+
 def matches(text: Column, pattern: str, kind: int, value_group: int = 0) -> Column:
     """All matches of a pattern as an array of start, kind, end and hash of the value.
 
@@ -41,18 +78,35 @@ def matches(text: Column, pattern: str, kind: int, value_group: int = 0) -> Colu
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
     between = F.split(text, pattern, -1)
-    parts = F.arrays_zip(between.alias("gap"), whole.alias("whole"), values.alias("value"))
-    span = "struct<start:long,kind:int,end:long,value:long,size:int>"
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{span}>").alias("found"))
+    parts = F.transform(
+        F.arrays_zip(between.alias("gap"), whole.alias("whole"), values.alias("value")),
+        lambda p: F.struct(
+            F.char_length(p["gap"]).cast("long").alias("gap"), F.coalesce(F.char_length(p["whole"]), F.lit(0)).cast("long").alias("length"),
+            F.xxhash64(p["value"]).alias("value"), F.char_length(p["value"]).alias("size"),
+        ),
+    )
 
-    def add(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.char_length(part["gap"])
-        end = begin + F.coalesce(F.char_length(part["whole"]), F.lit(0))
-        own = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.xxhash64(part["value"]).alias("value"), F.char_length(part["value"]).alias("size"))
-        return F.struct(end.alias("at"), F.when(part["whole"].isNull(), state["found"]).otherwise(F.array_append(state["found"], own.cast(span))).alias("found"))
+    def span(part: Column, before: Column) -> Column:
+        begin = before + part["gap"]
+        return F.struct(begin.alias("start"), F.lit(kind).alias("kind"), (begin + part["length"]).alias("end"), part["value"].alias("value"), part["size"].alias("size"))
 
-    found = F.aggregate(parts, start, add, lambda s: s["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{span}>"))
+    found = let(parts, lambda p: F.zip_with(p, places(F.transform(p, lambda x: x["gap"] + x["length"])), span))
+    # What follows the last match is a gap without a match.
+    found = F.filter(found, lambda s: s["size"].isNotNull())
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def apart(others: Column, base: Column) -> Column:
+    """The spans of ``others`` that overlap none of ``base``."""
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    ranges = F.transform(
+        blocks(base), lambda piece: F.struct(F.array_min(F.transform(piece, lambda s: s["start"])).alias("start"), F.array_max(F.transform(piece, lambda s: s["end"])).alias("end"), piece.alias("spans"))
+    )
+    kept = let(ranges, lambda r: F.filter(others, lambda o: ~F.exists(r, lambda piece: overlap(piece, o) & F.exists(piece["spans"], lambda s: overlap(s, o)))))
+    return F.when((F.size(others) == 0) | (F.size(base) == 0), others).otherwise(kept)
 
 
 def scan(documents: DataFrame) -> DataFrame:
@@ -66,7 +120,7 @@ def scan(documents: DataFrame) -> DataFrame:
             F.array_sort(F.concat(assigned, matches(F.col("_text"), ACCESS, 1), matches(F.col("_text"), HEX, 2))).alias("base"),
             matches(F.col("_text"), CANDIDATE, 3).alias("others"),
         )
-        .withColumn("others", F.filter("others", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"]))))
+        .withColumn("others", apart(F.col("others"), F.col("base")))
     )
 
 

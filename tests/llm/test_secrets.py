@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from ribbon.llm.secrets import find, secret_scan, span_list
 from pyspark.sql import functions as F
@@ -50,6 +51,16 @@ def test_a_live_key_in_many_copies_of_one_owner(spark):
     assert got[9].repositories == [10] and got[10].repositories == []
 
 
+def test_a_text_with_very_many_matches(spark):
+    many = [f"0a1b2c3d4e5f6a7b {LIVE}{i:06d} token={LIVE}{i:06d}" for i in range(40_000)]
+    texts = [" ".join(many), "é " + "0a1b2c3d4e5f6a7b " * 7]
+    begun = time.monotonic()
+    got = {r.doc_id: r for r in find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("s"))).select("doc_id", span_list("base").alias("base"), F.size(F.filter("spans", lambda s: s["kind"] == 3)).alias("live")).collect()}
+    assert time.monotonic() - begun < 120  # comparing all with all takes far longer
+    assert [got[i].base for i in (0, 1)] == [expected(t) for t in texts]
+    assert [got[i].live for i in (0, 1)] == [40_000, 0]  # the assigned values aren't reported twice
+
+
 def test_whole_table(spark, small_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     got = secret_scan(spark, small_dir).collect()

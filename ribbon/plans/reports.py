@@ -542,15 +542,19 @@ def company_health(m: GiftModels) -> DataFrame:
     """
     e = m.int_gifts_enriched.where(F.col("company_id").isNotNull())
     accepted = F.col("was_accepted")
-    base = e.groupBy("company_id").agg(
+    # Gifts are added up first, so the three distinct counts multiply a few rows per batch and not every gift.
+    sends = e.groupBy("company_id", "sender_user_id", "batch_id", week_start(F.to_date("sent_at")).alias("week")).agg(
+        F.sum(F.when(accepted, F.col("final_amount_cents"))).alias("cents"),
+        F.count_if(accepted & F.col("was_swapped")).alias("swapped"),
+        F.count_if(accepted).alias("accepted"),
+    )
+    base = sends.groupBy("company_id").agg(
         F.count_distinct("sender_user_id").alias("senders"),
         F.count_distinct("batch_id").alias("batches"),
-        F.count_distinct(week_start(F.to_date("sent_at"))).alias("active_weeks"),
-        F.coalesce(F.sum(F.when(accepted, F.col("final_amount_cents"))), F.lit(0)).cast("long").alias(
-            "gmv_lifetime_cents"
-        ),
-        F.count_if(accepted & F.col("was_swapped")).alias("_swapped"),
-        F.count_if(accepted).alias("_accepted"),
+        F.count_distinct("week").alias("active_weeks"),
+        F.coalesce(F.sum("cents"), F.lit(0)).cast("long").alias("gmv_lifetime_cents"),
+        F.sum("swapped").alias("_swapped"),
+        F.sum("accepted").alias("_accepted"),
     )
     monthly = (
         e.where(matured_clean(m.config))

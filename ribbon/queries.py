@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ribbon.config import PINNED_AS_OF, RunConfig
-from ribbon.plans import accounts, estimates, models as learned, quality, reports, restatements, steps
+from ribbon.plans import accounts, estimates, models as learned, quality, reports, restatements, statements, steps
 from ribbon.plans.build import GiftModels
 from ribbon.plans.early_value import early_sender_value as _early_value
 from ribbon.plans.refresh import refresh_all_models as _refresh
@@ -167,6 +167,7 @@ company_acceptance_seasonal = _report(accounts.company_acceptance_seasonal)
 acceptance_daily_rolling = _report(accounts.acceptance_daily_rolling)
 sender_reactivation = _report(accounts.sender_reactivation)
 signup_order_weekly = _report(accounts.signup_order_weekly)
+sender_retention_cohorts = _report(accounts.sender_retention_cohorts)
 
 
 def signup_order_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -206,3 +207,19 @@ def reconcile_models(spark: SparkSession, root: str, out_root: str | None = None
 def early_sender_value(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Predicted value of the first 180 days for senders who started lately."""
     return _early_value(models(spark, root), model_dir or scratch_path(spark, f"early-value-{new_run_id()}"))
+
+
+def reminder_effect(spark: SparkSession, root: str, as_of: dt.date = REPORTING_AS_OF) -> DataFrame:
+    """Whether reminders raise acceptance, per segment, among gifts that were equally still open."""
+    return steps.reminder_effect(models(spark, root, as_of), read_gift_events(spark, root))
+
+
+def monthly_company_statements(spark: SparkSession, root: str, out_root: str | None = None, through: dt.date | None = None) -> DataFrame:
+    """Charges and corrections per company and month.
+
+    Months up to ``through`` (its first day; default: the last month in which rows landed) are
+    closed in the table under ``out_root``; those closed before stay unchanged.
+    """
+    m = models(spark, root)
+    store = TableStore(spark, out_root or scratch_path(spark, f"statements-{new_run_id()}"))
+    return statements.close_months(store, statements.monthly_charges(m), through or statements.last_landing_month(m))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ribbon.config import PINNED_AS_OF, RunConfig
 from ribbon.plans import accounts, estimates, models as learned, quality, reports, restatements, statements, steps
 from ribbon.plans.build import GiftModels
+from ribbon.plans.churn import sender_churn_risk as _churn_risk
 from ribbon.plans.early_value import early_sender_value as _early_value
 from ribbon.plans.refresh import refresh_all_models as _refresh
 from ribbon.plans.reconcile import reconcile, reconcile_alerts
@@ -223,3 +224,8 @@ def monthly_company_statements(spark: SparkSession, root: str, out_root: str | N
     m = models(spark, root)
     store = TableStore(spark, out_root or scratch_path(spark, f"statements-{new_run_id()}"))
     return statements.close_months(store, statements.monthly_charges(m), through or statements.last_landing_month(m))
+
+
+def sender_churn_risk(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Risk in [0, 1] that a sender creates no batch in the 90 days after each cutoff."""
+    return _churn_risk(models(spark, root), model_dir or scratch_path(spark, f"churn-risk-{new_run_id()}"))

@@ -159,6 +159,11 @@ def find(documents: DataFrame) -> DataFrame:
     )
 
 
+def counted(spans: str, kind: int) -> Column:
+    """How many of the spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def span_list(spans: str) -> Column:
     """Spans as text, kind:start:end with commas between."""
     kinds = F.array(*(F.lit(k) for k in KINDS))
@@ -169,5 +174,5 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document under ``root``: counts, a digest of the spans
     found by form, all spans, how many repositories have each, and how many are copied examples."""
     found = find(read(spark, root, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [counted("base", k).alias(f"n_{KINDS[k]}") for k in range(3)]
     return found.select("doc_id", *counts, F.sha2(span_list("base"), 256).alias("base_sha256"), span_list("spans").alias("spans"), "repositories", "n_shared")

@@ -69,6 +69,15 @@ def test_whole_table(spark, small_dir):
         assert r.base_sha256 == hashlib.sha256(expected(texts[r.doc_id]).encode()).hexdigest()
 
 
+def test_counts_by_form(spark, tmp_path):
+    spark.createDataFrame(rows(), "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in secret_scan(spark, str(tmp_path)).collect()}
+    assert len(got) == len(rows())
+    for i, text, _ in rows():
+        forms = [span.split(":")[0] for span in expected(text).split(",")]
+        assert (got[i].n_assign, got[i].n_access, got[i].n_hex) == tuple(forms.count(name) for name in PATTERNS), i
+
+
 def test_no_python_in_the_plan(spark, small_dir):
     plan = secret_scan(spark, small_dir)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan

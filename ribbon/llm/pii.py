@@ -18,7 +18,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ribbon.llm.common import read, stored
@@ -203,7 +203,12 @@ def masked(documents: DataFrame) -> DataFrame:
     return clean.select(*(fields[c].alias(c) for c in documents.columns))
 
 
-def span_list(spans: str, names: tuple[str, ...] = KINDS) -> F.Column:
+def counted(spans: str, kind: int) -> Column:
+    """How many of the spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def span_list(spans: str, names: tuple[str, ...] = KINDS) -> Column:
     """Spans as text, kind:start:end with commas between."""
     kinds = F.array(*(F.lit(n) for n in names))
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])))
@@ -213,5 +218,5 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document under ``root``: counts, a digest of the
     spans found by form, and all spans."""
     found = find(read(spark, root, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+    counts = [counted("base", k).alias(f"n_{KINDS[k]}") for k in range(4)]
     return found.select("doc_id", *counts, F.sha2(span_list("base"), 256).alias("base_sha256"), span_list("spans").alias("spans"))

@@ -3,7 +3,7 @@
 import random
 import re
 
-from ribbon.llm.pii import base_spans, find, masked
+from ribbon.llm.pii import base_spans, find, masked, personal_data
 from tests.llm.corpus import ODD
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
@@ -51,6 +51,16 @@ def test_context_discovers_identifiers(spark):
     assert more == {f"QX-{i}7744" for i in range(5)}
 
 
+def test_counts_by_form(spark, tmp_path):
+    """Made-up addresses and numbers, of each form a different number."""
+    ip, card, phone = "10.0.0.1", "4111 1111 1111 1111", "+1 202 555 0143"
+    texts = [None, "", "nothing", "x@y.zz", f"x@y.zz, {ip}, {ip}", f"{card}; {card}; {card}; {phone}", f"{phone}, {phone}, a@b.cc, {ip}"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data(spark, str(tmp_path)).collect()}
+    assert got == {i: tuple(sum(kind == k for kind, _, _ in plain(text or "")) for k in range(4)) for i, text in enumerate(texts)}
+    assert got[4] == (1, 2, 0, 0) and got[5] == (0, 0, 3, 1)
+
+
 def test_masking_keeps_everything_else(spark):
     table = documents(spark)
     clean = masked(table)

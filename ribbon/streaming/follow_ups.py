@@ -1,60 +1,35 @@
 """Follow-ups for recipients who began the address form and left it.
 
-The state of a gift is when its form was first closed (submitted or declined)
-and which starts are not decided yet.  A start is decided once the stream has
-passed its due time, so events must arrive in the order of their time.  A
-closed form stays in the state for good, since it also rules out later starts.
+Two things are kept from one micro-batch to the next: when each gift's form was
+closed (submitted or declined), and the starts that are not decided yet.  A
+start is decided once the stream has passed its due time, so events must arrive
+in the order of their time.  Closings are kept for good, since they also rule
+out later starts.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ribbon.session import tune
 from ribbon.streaming.sink import BatchFolders
 
-# The state function runs in Python workers, which then need only pandas.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 EVENTS = "gift_id long, event_type string, channel string, event_at timestamp"
 FOLLOW_UPS = "gift_id long, started_at timestamp_ntz, due_at timestamp_ntz"
+CLOSINGS = "gift_id long, closed_at timestamp"
+OPEN_STARTS = "gift_id long, event_at timestamp, due boolean"
 TABLE = "abandoned_forms"
 STARTED, CLOSED = "address_started", ("address_submitted", "declined")
-DAY = 24 * 3600 * 1_000_000  # microseconds
-
+DAY = "interval 24 hours"
 
-def undecided(starts: set[int], closed: int | None) -> list[int]:
-    """The starts that neither a closed form nor a new start within a day rules out."""
-    ordered = sorted(starts)
-    following = [*ordered[1:], None]
-    return [s for s, later in zip(ordered, following) if (later is None or later > s + DAY) and (closed is None or closed > s + DAY)]
 
-
-def _due_starts(key, batches, state):
-    """Per gift: take in new events, and emit the starts whose day is over."""
-    closed, starts = state.get if state.exists else (None, [])
-    starts = set(starts)
-    for rows in batches:
-        is_start = rows["event_type"] == STARTED
-        starts |= {int(t) for t in rows.loc[is_start, "at"]}
-        closings = rows.loc[~is_start, "at"]
-        if len(closings):
-            closed = int(closings.min()) if closed is None else min(closed, int(closings.min()))
-    open_starts = undecided(starts, closed)
-    passed = state.getCurrentWatermarkMs() * 1000
-    due = [s for s in open_starts if s + DAY <= passed]
-    waiting = [s for s in open_starts if s + DAY > passed]
-    state.update((closed, waiting))
-    if waiting:
-        state.setTimeoutTimestamp((waiting[0] + DAY) // 1000 - 1)
-    if due:
-        yield pd.DataFrame({"gift_id": key[0], "started": due})
+def undecided(starts: DataFrame, closings: DataFrame) -> DataFrame:
+    """The starts (gift_id, event_at) that neither a closed form nor a new start within a day rules out."""
+    following = F.lead("event_at").over(Window.partitionBy("gift_id").orderBy("event_at"))
+    last = starts.distinct().withColumn("following", following).where(F.col("following").isNull() | (F.col("following") > F.col("event_at") + F.expr(DAY)))
+    s, c = last.select("gift_id", "event_at").alias("s"), closings.alias("c")
+    return s.join(c, F.col("s.gift_id").eqNullSafe(F.col("c.gift_id")) & (F.col("c.closed_at") <= F.col("s.event_at") + F.expr(DAY)), "left_anti")
 
 
 def abandoned_forms_stream(
@@ -67,22 +42,28 @@ def abandoned_forms_stream(
     a batch that is repeated after a stop doesn't write again.
     """
     tune(spark)
-    sink = BatchFolders(spark, out_root, TABLE)
+    sink, closed, opened = (BatchFolders(spark, out_root, name) for name in (TABLE, "closed_forms", "open_forms"))
     events = spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
-    # Events of every type move time on.  The condition names event_at so that it is tested after the watermark, not before.
-    form_step = F.col("event_at").isNotNull() & F.when(F.col("event_at").isNotNull(), F.col("event_type").isin(STARTED, *CLOSED))
-    steps = events.withWatermark("event_at", "1 millisecond").where(form_step)
-    due = (
-        steps.select("gift_id", "event_type", "event_at", F.unix_micros("event_at").alias("at"))
-        .groupBy("gift_id")
-        .applyInPandasWithState(_due_starts, "gift_id long, started long", "closed long, starts array<long>", "append", GroupStateTimeout.EventTimeTimeout)
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        times = {name: F.timestamp_micros(F.col("started") + F.lit(after)).cast("timestamp_ntz") for name, after in (("started_at", 0), ("due_at", DAY))}
-        sink.write(batch.withColumns(times).drop("started"), batch_id)
-
-    writer = due.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+        if sink.path(batch_id):
+            return
+        closings = batch.where(F.col("event_type").isin(*CLOSED)).groupBy("gift_id").agg(F.min("event_at").alias("closed_at"))
+        closed.write(closings.where("closed_at is not null"), batch_id)
+        # events of every type move time on
+        passed = F.lit(batch.agg(F.max("event_at")).first()[0]).cast("timestamp")
+        starts = batch.where((F.col("event_type") == STARTED) & F.col("event_at").isNotNull()).select("gift_id", "event_at")
+        waiting = opened.versions(before=batch_id)[-1:]
+        if waiting:
+            earlier = spark.read.schema(OPEN_STARTS).parquet(f"{opened.store.table_path(opened.name)}/{waiting[0]}")
+            starts = starts.unionByName(earlier.where(~F.col("due")).select("gift_id", "event_at"))
+        due = F.coalesce(F.col("event_at") + F.expr(DAY) < passed, F.lit(False))
+        opened.write(undecided(starts, closed.read(CLOSINGS)).withColumn("due", due), batch_id)
+        fallen = spark.read.schema(OPEN_STARTS).parquet(opened.path(batch_id)).where("due")
+        times = {"started_at": F.col("event_at"), "due_at": F.col("event_at") + F.expr(DAY)}
+        sink.write(fallen.select("gift_id", *(t.cast("timestamp_ntz").alias(name) for name, t in times.items())), batch_id)
+
+    writer = events.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
     if available_now:
         query.awaitTermination()

@@ -19,9 +19,17 @@ class BatchFolders:
         # batch ids are zero-padded so version names sort in batch order
         self.store.write(df, self.name, f"b{batch_id:012d}", partition_by)
 
-    def read(self, schema: str) -> DataFrame:
+    def path(self, batch_id: int) -> str | None:
+        """The folder of a batch, once it is complete."""
+        return self.store.completed_in_run(self.name, f"b{batch_id:012d}")
+
+    def versions(self, before: int | None = None) -> list[str]:
+        """Complete batch folders, all or those of batches before the given one."""
+        return [v for v in self.store.versions(self.name) if before is None or v.split("_")[1] < f"b{before:012d}"]
+
+    def read(self, schema: str, before: int | None = None) -> DataFrame:
         base = self.store.table_path(self.name)
-        paths = [f"{base}/{v}" for v in self.store.versions(self.name)]
+        paths = [f"{base}/{v}" for v in self.versions(before)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -32,7 +40,7 @@ class BatchFolders:
         One glob covers every (batch, value) pair, so the cost follows the
         folders read, not the number of batches listed.
         """
-        versions = [v for v in self.store.versions(self.name) if v.split("_")[1] < f"b{before:012d}"]
+        versions = self.versions(before)
         if not versions or not values:
             return self.spark.createDataFrame([], schema)
         base = self.store.table_path(self.name)

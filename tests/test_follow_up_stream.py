@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ribbon.sources.raw import read_gift_events
-from ribbon.streaming.follow_ups import abandoned_forms_stream, read_abandoned_forms
+from ribbon.streaming.follow_ups import abandoned_forms_stream, read_abandoned_forms, undecided
 
 DAY = dt.timedelta(days=1)
 
@@ -65,3 +65,13 @@ def test_restarted_closed_and_undue_forms(spark, tmp_path):
     abandoned_forms_stream(spark, *places)
     found = {tuple(r)[:2] for r in read_abandoned_forms(spark, places[1]).collect()}
     assert found == {(1, at(2)), (4, at(1)), (4, at(3))}
+
+
+def test_starts_are_decided_as_a_table(spark):
+    """Made-up starts and closings of many gifts at once, with repeats."""
+    at = lambda day, second=0: dt.datetime(2025, 3, day, 0, 0, second)
+    starts = [(g, at(1)) for g in range(5000)] * 2 + [(1, at(2)), (2, at(2, 1)), (None, at(1))]
+    closings = [(g, at(2)) for g in range(10, 5000)] + [(3, at(2, 1)), (None, at(9))]
+    frames = spark.createDataFrame(starts, "gift_id long, event_at timestamp"), spark.createDataFrame(closings, "gift_id long, closed_at timestamp")
+    found = sorted(((r.gift_id, r.event_at.day) for r in undecided(*frames).collect()), key=str)
+    assert found == sorted([(g, 1) for g in range(10) if g != 1] + [(1, 2), (2, 2), (None, 1)], key=str)

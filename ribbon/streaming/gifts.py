@@ -12,7 +12,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -30,7 +30,6 @@ from ribbon.streaming.sink import BatchFolders
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GIFT_COLUMNS = [name for name, _ in RAW_COLUMNS["gifts"]]
-GIFT_SCHEMA_DDL = ", ".join(f"{n} {k}" for n, k in RAW_COLUMNS["gifts"])
 
 
 def read_gift_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -187,9 +186,16 @@ def read_gmv_by_accepted_day(spark: SparkSession, out_root: str) -> DataFrame:
 
 LOAD_COUNTS = "load_hour timestamp_ntz, rows long, bad_rows long, late_rows long, new_distinct long"
 LOAD_QUALITY = "load_quality_by_hour"
+SEEN_ROWS = "load_hour timestamp_ntz, digest binary, copies long, bad boolean, late boolean"
 LATE_AFTER_SECONDS = 3 * 24 * 3600
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row; each value is preceded by its length, so only identical rows are alike."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*(F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)), 256))
+
+
 def load_quality_stream(
     spark: SparkSession, landing: str, out_root: str, checkpoint: str, files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -199,10 +205,11 @@ def load_quality_stream(
 
     Identical rows share ``loaded_at`` and therefore the hour, so a row is a
     repeat exactly when an identical row was seen before in the same hour.
-    Distinct rows seen so far are kept in ``seen_rows``, laid out by load
-    day; each micro-batch reads back only the days it touches (a short list,
-    since rows land in load order), so its cost follows its own size rather
-    than the history's.
+    Each micro-batch is reduced once to its distinct rows, known by a digest
+    of all columns, with their copies and checks; all counts come from these.
+    They are kept in ``seen_rows``, laid out by load day, and each micro-batch
+    reads back only the days it touches (a short list, since rows land in load
+    order), so its cost follows its own size rather than the history's.
     """
     tune(spark)
     counts_sink = BatchFolders(spark, out_root, "load_hour_counts")
@@ -212,34 +219,34 @@ def load_quality_stream(
     late = F.timestamp_diff("MICROSECOND", latest_event, F.col("loaded_at").cast("timestamp_ntz")) > F.lit(
         LATE_AFTER_SECONDS * 1_000_000
     )
-    seen_schema = GIFT_SCHEMA_DDL + ", load_hour timestamp_ntz"
-
     seen = BatchFolders(spark, out_root, "seen_rows")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = f"b{batch_id:012d}"
         if store.completed_in_run(LOAD_QUALITY, version):
             return
-        hour = F.date_trunc("hour", F.col("loaded_at")).cast("timestamp_ntz")
-        rows = batch.withColumn("load_hour", hour)
-        distinct = rows.select(*GIFT_COLUMNS, "load_hour").distinct()
-        days = sorted(r[0].isoformat() for r in distinct.select(F.to_date("load_hour")).distinct().collect() if r[0])
-        # rows that an interrupted attempt at this batch wrote are not earlier ones
-        earlier = seen.read_partitions(seen_schema, "load_day", days, before=batch_id)
-        cond = None
-        for c in [*GIFT_COLUMNS, "load_hour"]:
-            eq = distinct[c].eqNullSafe(earlier[c])
-            cond = eq if cond is None else cond & eq
-        new_rows = distinct.join(earlier, cond, "left_anti").persist()
-        seen.write(new_rows.withColumn("load_day", F.to_date("load_hour")), batch_id, partition_by=["load_day"])
-        per_hour = rows.groupBy("load_hour").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(first_failed_check().isNotNull()).alias("bad_rows"),
-            F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
+        rows = batch.select(
+            F.date_trunc("hour", F.col("loaded_at")).cast("timestamp_ntz").alias("load_hour"),
+            row_digest(GIFT_COLUMNS).alias("digest"),
+            first_failed_check().isNotNull().alias("bad"),
+            F.coalesce(late, F.lit(False)).alias("late"),
         )
+        distinct = rows.groupBy("load_hour", "digest").agg(F.count(F.lit(1)).alias("copies"), F.max("bad").alias("bad"), F.max("late").alias("late"))
+        # a day's rows go to few files, a large day's to several
+        by_day = distinct.withColumn("load_day", F.to_date("load_hour")).hint("rebalance", "load_day")
+        seen.write(by_day, batch_id, partition_by=["load_day"])
+        distinct = spark.read.schema(SEEN_ROWS).parquet(store.completed_in_run(seen.name, version))
+        days = sorted(r[0].isoformat() for r in distinct.select(F.to_date("load_hour")).distinct().collect() if r[0])
+        # the rows of this batch itself are not earlier ones
+        earlier = seen.read_partitions(SEEN_ROWS, "load_day", days, before=batch_id).select("load_hour", "digest")
+        new_rows = distinct.join(earlier, ["load_hour", "digest"], "left_anti")
         fresh = new_rows.groupBy("load_hour").agg(F.count(F.lit(1)).alias("new_distinct"))
+        per_hour = distinct.groupBy("load_hour").agg(
+            F.sum("copies").alias("rows"),
+            F.sum(F.when(F.col("bad"), F.col("copies")).otherwise(0)).alias("bad_rows"),
+            F.sum(F.when(F.col("late"), F.col("copies")).otherwise(0)).alias("late_rows"),
+        )
         counts_sink.write(per_hour.join(fresh, "load_hour", "left").fillna(0, ["new_distinct"]), batch_id)
-        new_rows.unpersist()
         # the per-hour table after this batch: previous version plus this batch
         counts = spark.read.schema(LOAD_COUNTS).parquet(store.completed_in_run(counts_sink.name, version))
         previous = store.current_path(LOAD_QUALITY)

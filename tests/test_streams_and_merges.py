@@ -151,3 +151,15 @@ def test_load_quality_stream_stopped_between_its_writes(spark, tiny, tmp_path, m
                     streams.load_quality_stream(spark, landing, out, ck)
         streams.load_quality_stream(spark, landing, out, ck)
     assert _rows(streams.read_load_quality(spark, str(tmp_path / "stopped"))) == _rows(streams.read_load_quality(spark, str(tmp_path / "whole")))
+
+
+def test_rows_seen_are_kept_as_digests(spark, tiny, tmp_path):
+    """What a batch keeps for later ones doesn't grow with the width of the rows."""
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _land(tiny.raw.gifts, landing, 1)
+    streams.load_quality_stream(spark, landing, out, ck)
+    seen = spark.read.option("recursiveFileLookup", "true").parquet(streams.TableStore(spark, out).current_path("seen_rows"))
+    assert set(seen.columns) == {"load_hour", "digest", "copies", "bad", "late"}
+    assert seen.count() == tiny.raw.gifts.distinct().count() and seen.agg(F.sum("copies")).first()[0] == tiny.raw.gifts.count()
+    alike = spark.createDataFrame([("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("", "a"), ("a", "-"), ("ab", "c")], "x string, y string")
+    assert alike.select(streams.row_digest(["x", "y"])).distinct().count() == 6

@@ -8,13 +8,8 @@ load quality       per load hour: rows, rows failing validation, exact
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ribbon.functions.parsing import text_long, text_time
 from ribbon.plans.quality import first_failed_check
@@ -25,10 +20,6 @@ from ribbon.sources.raw import RAW_COLUMNS, raw_schema
 from ribbon.sources.store import TableStore
 from ribbon.streaming.sink import BatchFolders
 
-# The per-gift state function runs in Python workers; shipping it by value
-# means executors need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 GIFT_COLUMNS = [name for name, _ in RAW_COLUMNS["gifts"]]
 
 
@@ -81,31 +72,26 @@ def read_current_gifts(spark: SparkSession, out_root: str) -> DataFrame:
 
 # ---------------------------------------------------- GMV by accepted day
 
-GMV_STATE = "loaded_at timestamp_ntz, accepted_date date, amount long, counted boolean"
+GIFT_VERSIONS = "gift_id long, loaded_at timestamp_ntz, counted boolean, accepted_date date, amount long"
 GMV_DELTA = "accepted_date date, d_gifts long, d_cents long, d_amounts long"
 GMV_DAILY = "gmv_by_accepted_day"
 
 
-def _newest_version(key, batches, state):
-    """Per gift: emit GMV changes when a newer row replaces the known one."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["loaded_at"].idxmax()]
-    if state.exists:
-        loaded_at, old_date, old_amount, old_counted = state.get
-        if pd.Timestamp(loaded_at) >= pd.Timestamp(newest["loaded_at"]):
-            return
-    else:
-        old_date, old_amount, old_counted = None, None, False
-    out = []
-    if old_counted:
-        out.append((old_date, -1, -(old_amount or 0), -(0 if old_amount is None else 1)))
-    amount = None if pd.isna(newest["amount"]) else int(newest["amount"])
-    counted = bool(newest["counted"])
-    if counted:
-        out.append((newest["accepted_date"], 1, amount or 0, 0 if amount is None else 1))
-    state.update((newest["loaded_at"].to_pydatetime(), newest["accepted_date"] if counted else None, amount, counted))
-    if out:
-        yield pd.DataFrame(out, columns=["accepted_date", "d_gifts", "d_cents", "d_amounts"])
+def version_changes(earlier: DataFrame, landed: DataFrame) -> DataFrame:
+    """What the gifts of ``landed`` change in the GMV by date: each one's newest
+    version is added, and the newest earlier one taken out."""
+    version = F.struct("loaded_at", "counted", "accepted_date", "amount")
+    both = earlier.select("gift_id", version.alias("v"), F.lit(False).alias("new")).unionByName(landed.select("gift_id", version.alias("v"), F.lit(True).alias("new")))
+    gifts = both.groupBy("gift_id").agg(
+        F.max(F.when(~F.col("new"), F.col("v"))).alias("before"), F.max("v").alias("now"), F.max("new").alias("named")
+    ).where(F.col("named") & ~F.col("before").eqNullSafe(F.col("now")))
+    signed = F.explode(F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("v")), F.struct(F.lit(1).alias("sign"), F.col("now").alias("v"))))
+    changes = gifts.select(signed.alias("c")).select("c.sign", "c.v.*").where("counted")
+    return changes.groupBy("accepted_date").agg(
+        F.sum("sign").alias("d_gifts"),
+        F.coalesce(F.sum(F.col("sign") * F.col("amount")), F.lit(0)).alias("d_cents"),
+        F.coalesce(F.sum(F.when(F.col("amount").isNotNull(), F.col("sign"))), F.lit(0)).alias("d_amounts"),
+    )
 
 
 def gmv_by_accepted_day_stream(
@@ -114,17 +100,17 @@ def gmv_by_accepted_day_stream(
 ):
     """Running GMV by acceptance date from the gift stream.
 
-    State per gift (its newest ``loaded_at`` and what it contributed) lives
-    in Spark's state store.  When a newer row arrives, the gift's old
-    contribution is retracted and the new one added; the change rows are
-    summed per date and written once per micro-batch, and the daily table
-    is republished as the previous version plus those changes.  A replayed
-    batch whose daily version is complete is skipped.  Parsing and the
-    accepted / anomaly tests run as built-in expressions before the state
-    step, which only compares versions.
+    Each micro-batch writes its newest version of every gift it names: date,
+    amount and whether it counts.  Compared with the newest version of earlier
+    batches, the gift's old contribution is taken out and the new one added;
+    these changes are summed per date and written once per micro-batch, and
+    the daily table is republished as the previous version plus the changes.
+    A batch replayed after a stop takes up its finished writes, and one whose
+    daily version is complete is skipped.  All steps are built-in expressions.
     """
     tune(spark)
     sink = BatchFolders(spark, out_root, "gmv_day_changes")
+    versions = BatchFolders(spark, out_root, "gmv_gift_versions")
     store = TableStore(spark, out_root)
     accepted_at = text_time("accepted_at")
     opened_at = text_time("opened_at")
@@ -132,22 +118,19 @@ def gmv_by_accepted_day_stream(
     parsed = read_gift_stream(spark, landing, files_per_trigger).select(
         "gift_id",
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        counted.alias("counted"),
         F.to_date(accepted_at).alias("accepted_date"),
         text_long("final_amount_cents").alias("amount"),
-        counted.alias("counted"),
-    )
-    deltas = parsed.groupBy("gift_id").applyInPandasWithState(
-        _newest_version, GMV_DELTA, GMV_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = f"b{batch_id:012d}"
         if store.completed_in_run(GMV_DAILY, version):
             return
-        per_day = batch.groupBy("accepted_date").agg(
-            F.sum("d_gifts").alias("d_gifts"), F.sum("d_cents").alias("d_cents"), F.sum("d_amounts").alias("d_amounts")
-        )
-        sink.write(per_day, batch_id)
+        newest = batch.groupBy("gift_id").agg(F.max(F.struct("loaded_at", "counted", "accepted_date", "amount")).alias("v"))
+        versions.write(newest.select("gift_id", "v.*"), batch_id)
+        landed = spark.read.schema(GIFT_VERSIONS).parquet(store.completed_in_run(versions.name, version))
+        sink.write(version_changes(versions.read(GIFT_VERSIONS, before=batch_id), landed), batch_id)
         # the daily table after this batch: the previous daily table plus
         # this batch's changes (a few hundred rows, one per date)
         previous = store.current_path(GMV_DAILY)
@@ -159,7 +142,7 @@ def gmv_by_accepted_day_stream(
         )
         store.write(daily.coalesce(1), GMV_DAILY, version)
 
-    return _run(deltas.writeStream.foreachBatch(publish), checkpoint, available_now)
+    return _run(parsed.writeStream.foreachBatch(publish), checkpoint, available_now)
 
 
 def read_gmv_by_accepted_day(spark: SparkSession, out_root: str) -> DataFrame:

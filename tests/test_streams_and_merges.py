@@ -1,5 +1,6 @@
 """Streams and incremental merges against the batch computation of the same result."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -153,6 +154,16 @@ def test_load_quality_stream_stopped_between_its_writes(spark, tiny, tmp_path, m
     assert _rows(streams.read_load_quality(spark, str(tmp_path / "stopped"))) == _rows(streams.read_load_quality(spark, str(tmp_path / "whole")))
 
 
+def test_gmv_changes_of_new_gift_versions(spark):
+    """Made-up versions: moved, no longer counted, older than known, repeated, new without an amount, and one that isn't named."""
+    day = lambda d: dt.datetime(2025, 5, d)
+    earlier = [(1, day(1), True, day(1), 10), (2, day(1), True, day(1), 20), (3, day(4), True, day(1), 30), (4, day(1), True, day(1), None), (6, day(1), True, day(1), 60)]
+    landed = [(1, day(2), True, day(2), 11), (2, day(2), False, None, None), (3, day(2), True, day(2), 33), (4, day(1), True, day(1), None), (5, day(2), True, day(2), None)]
+    frames = [spark.createDataFrame([(g, t, c, d and d.date(), a) for g, t, c, d, a in rows], streams.GIFT_VERSIONS) for rows in (earlier, landed)]
+    got = {r.accepted_date.day: tuple(r)[1:] for r in streams.version_changes(*frames).collect()}
+    assert got == {1: (-2, -30, -2), 2: (2, 11, 1)}
+
+
 def test_rows_seen_are_kept_as_digests(spark, tiny, tmp_path):
     """What a batch keeps for later ones doesn't grow with the width of the rows."""
     landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")

@@ -32,31 +32,35 @@ from pyspark.sql import functions as F
 
 from ribbon.llm.common import prepare, read, stored
 from ribbon.llm.groups import BITS, SIGNATURE, Side, incidence, linked_groups, packed, signatures, similar, unpacked, with_components
-from ribbon.llm.text import Lookup, Texts, chunks, mix
+from ribbon.llm.text import Lookup, chunks, mix
 
 WIDTH = 4
 PERCENT = 85  # similarity from which two documents are linked
-COUNTED = 1 << (BITS - 2)  # n-grams whose hash is below this are counted, and come first in the order
-COMMON = 4  # n-grams in fewer than 2 ** COMMON texts count as rare
+THIN = 4  # of the n-grams that a batch of texts has once, one in so many is counted, so many times
+COMMON = 4  # n-grams in fewer than about 2 ** COMMON texts count as rare
 TABLE = 1_000_000  # most entries of the table of common n-grams, 9 bytes each
 BLOCK = 4_000_000  # counted n-grams per block of columns
+KEY = (1 << 52) - 1  # bits of an n-gram's place in the order: its level and its hash
 
 
 def common_ngrams(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams that many texts have, and the power of two of their number.
+    """N-grams that many texts have, and a level from 1 to 15 for how many.
 
-    The table only decides the order of n-grams, never a result.  If there are
-    more than fit, the least common ones count as rare.
+    The table only decides the order of n-grams, never a result, so the number
+    of texts is an estimate.  If there are more n-grams than fit, the least
+    common ones count as rare.
     """
     size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    block_width = np.uint64(COUNTED // (1 + size // 24 // BLOCK) + 1)
+    block_width = np.uint64((1 << BITS) // (1 + size // (6 * THIN) // BLOCK) + 1)
 
     def cut(batches):
         for batch in batches:
-            found = [g[g < COUNTED] for t in chunks(batch.column("text")) for g in [incidence(t, width)[1]]]
-            ordered = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]))
+            ordered = np.sort(np.concatenate([np.zeros(0, np.uint64), *(incidence(t, width)[1] for t in chunks(batch.column("text")))]))
             first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
             grams, number = ordered[first], np.diff(np.append(first, len(ordered)))
+            # Every batch picks others of the n-grams that it has once.
+            keep = (number > 1) | (mix(grams + mix(ordered.sum(dtype=np.uint64))) % np.uint64(THIN) == 0)
+            grams, number = grams[keep], np.where(number > 1, number, THIN)[keep]
             block = (grams // block_width).astype(np.int64)
             blocks, first = np.unique(block, return_index=True)
             ends = [*first[1:], len(grams)]
@@ -91,78 +95,53 @@ def common_ngrams(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
             break
         least = level
     table = counted.where(F.col("level") >= least).toPandas().sort_values("gram")
-    return table["gram"].to_numpy(np.uint64) << np.uint64(64 - BITS), np.minimum(table["level"].to_numpy(np.uint8), 14)
+    return table["gram"].to_numpy(np.uint64) << np.uint64(64 - BITS), np.minimum(table["level"].to_numpy(np.uint8) - (COMMON - 1), 15).astype(np.uint8)
 
 
-def reader(common: Broadcast, width: int):
-    """What reads texts in a task: row and order key of every n-gram, and
-    per row its size and set id.
+def measured(documents: DataFrame, common: Broadcast, width: int, percent: int) -> DataFrame:
+    """doc_id, text_key, n (number of n-grams), id of their set (null without any),
+    signature, and ``first``: the n-grams, in order, that a similar document may
+    have first in common.  Where a task meets a set again, ``first`` is empty.
 
-    The id begins with the share of rare n-grams, so that the smallest id
-    of a group of similar texts is a central one.
+    The id begins with the share of rare n-grams, so that the smallest id of a
+    group of similar texts is a central one.
     """
-    grams, maybe, levels = common.value
-    lookup = Lookup(grams, maybe)
-
-    def read(texts: Texts):
-        row, grams = incidence(texts, width)
-        level = np.where(grams < COUNTED, 0, 15).astype(np.uint64)
-        at, place = lookup.find(grams << np.uint64(64 - BITS))
-        level[at] = levels[place]
-        size = np.bincount(row, minlength=len(texts))
-        total = np.zeros(len(texts), np.uint64)
-        np.add.at(total, row, mix(grams + np.uint64(1)))
-        rare = np.bincount(row[level == 0], minlength=len(texts))
-        counted = np.maximum(np.bincount(row[level < 15], minlength=len(texts)), 1)
-        share = np.minimum(rare * 64 // counted, 63).astype(np.uint64)
-        ids = share << np.uint64(57) | mix(total + size.astype(np.uint64)) >> np.uint64(7)
-        return row, level << np.uint64(BITS) | grams, size, ids.view(np.int64)
-
-    return read
-
-
-def sizes(documents: DataFrame, common: Broadcast, width: int) -> DataFrame:
-    """doc_id, text_key, n (number of n-grams), id (null without n-grams) and signature."""
 
     def run(batches):
-        read = reader(common, width)
+        table, maybe, levels = common.value
+        lookup = Lookup(table, maybe)
+        seen: set[int] = set()
         for batch in batches:
             for texts in chunks(batch.column("text")):
-                row, key, size, ids = read(texts)
-                grams = key & np.uint64((1 << BITS) - 1)
-                part = batch.slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text_key"), pa.array(size), pa.array(ids, mask=size == 0), *signatures(row, grams, len(texts))],
-                    ["doc_id", "text_key", "n", "id", *SIGNATURE],
-                )
-
-    return documents.mapInArrow(run, f"doc_id long, text_key long, n long, id long, {', '.join(f'{s} long' for s in SIGNATURE)}")
+                row, grams = incidence(texts, width)
+                level = np.zeros(len(grams), np.uint64)
+                at, place = lookup.find(grams << np.uint64(64 - BITS))
+                level[at] = levels[place]
+                size = np.bincount(row, minlength=len(texts))
+                total = np.zeros(len(texts), np.uint64)
+                np.add.at(total, row, mix(grams + np.uint64(1)))
+                rare = np.bincount(row[level == 0], minlength=len(texts))
+                share = np.minimum(rare * 64 // np.maximum(size, 1), 63).astype(np.uint64)
+                ids = (share << np.uint64(57) | mix(total + size.astype(np.uint64)) >> np.uint64(7)).view(np.int64)
 
-
-def first_columns(documents: DataFrame, common: Broadcast, width: int, percent: int) -> DataFrame:
-    """One row per document and n-gram that a similar document may have first in common."""
-
-    def run(batches):
-        read = reader(common, width)
-        for batch in batches:
-            seen: set[int] = set()
-            for texts in chunks(batch.column("text")):
-                row, key, size, ids = read(texts)
                 new = np.zeros(len(texts), bool)
                 new[np.unique(ids, return_index=True)[1]] = True
                 new &= np.array([i not in seen for i in ids.tolist()], bool)
                 seen.update(ids.tolist())
-                order = np.sort(row.astype(np.uint64) << np.uint64(52) | key)
-                start = np.cumsum(size) - size
-                place = np.arange(len(row)) - start[row]
-                keep = new[row] & (place <= size[row] - -(-percent * size[row] // 100))
-                of = row[keep]
+                order = np.sort(row.astype(np.uint64) << np.uint64(52) | level << np.uint64(BITS) | grams)
+                taken = np.where(new & (size > 0), size - -(-percent * size // 100) + 1, 0)
+                keep = np.arange(len(row)) - (np.cumsum(size) - size)[row] < taken[row]
+                first = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(taken)]).astype(np.int32)),
+                    pa.array((order[keep] & np.uint64(KEY)).view(np.int64)),
+                )
+                part = batch.slice(texts.first, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((order[keep] & np.uint64((1 << 52) - 1)).view(np.int64)), pa.array(ids[of]), pa.array(place[keep].astype(np.int32))],
-                    ["key", "id", "place"],
+                    [part.column("doc_id"), part.column("text_key"), pa.array(size), pa.array(ids, mask=size == 0), *signatures(row, grams, len(texts)), first],
+                    ["doc_id", "text_key", "n", "id", *SIGNATURE, "first"],
                 )
 
-    return documents.select("text").mapInArrow(run, "key long, id long, place int")
+    return documents.mapInArrow(run, f"doc_id long, text_key long, n long, id long, {', '.join(f'{s} long' for s in SIGNATURE)}, first array<long>")
 
 
 def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -173,12 +152,12 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     documents = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     grams, levels = common_ngrams(documents, width)
     common = documents.sparkSession.sparkContext.broadcast((grams, Lookup(grams).maybe, levels))
-    rows = stored(sizes(documents, common, width), "sizes")
+    rows = stored(measured(documents, common, width, percent), "sizes")
     one = F.min(F.struct("doc_id", "text_key")).alias("one")
     marks = stored(rows.where(F.col("id").isNotNull()).groupBy("id").agg(one, *(F.first(c).alias(c) for c in ("n", *SIGNATURE))), "marks")
 
     # Columns that at least two different rows have, with the most central of these rows.
-    columns = first_columns(documents, common, width, percent)
+    columns = rows.select("id", F.posexplode("first").alias("place", "key"))
     shared = columns.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where(F.col("hub") != F.col("last"))
     shared = stored(columns.join(shared.drop("last"), "key"), "columns")
 

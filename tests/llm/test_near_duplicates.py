@@ -3,6 +3,7 @@
 import random
 import re
 
+from ribbon.llm import near_duplicates as module
 from ribbon.llm.near_duplicates import near_duplicates, one_of_each
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -57,6 +58,31 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == all_pairs(rows)
 
 
+def test_comparisons_grow_with_a_group_not_with_its_pairs(spark, monkeypatch):
+    """Made-up copies of one text with up to three other words: many just miss the similarity."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(3000)]
+    template = rng.choices(words, k=150)
+    rows = []
+    for i in range(700):
+        copy = list(template)
+        for at in rng.sample(range(len(copy)), i % 4):
+            copy[at] = rng.choice(words)
+        rows.append((i, " ".join(copy), "xx"))
+    rng.shuffle(rows)
+    compared = []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    similar = module.similar
+    monkeypatch.setattr(module, "similar", counted)
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == all_pairs(rows)
+    assert sum(compared) <= 5 * len(rows), compared
+
+
 def test_one_of_each_group_stays(spark):
     rows = corpus()
     expected = {i for i, (n, least) in all_pairs(rows).items() if i == least}
